@@ -15,17 +15,19 @@ from reelframe.schema import DERIVED_ATTRIBUTES, LABEL_COLUMNS
 JOIN_KEY = "_movie_key"
 
 
-def derive_labels(movies: DataFrame, names: list[str] = DERIVED_ATTRIBUTES) -> DataFrame:
+def derive_labels(movies: DataFrame, names: list[str] = DERIVED_ATTRIBUTES,
+                  keep: list[str] = ("movie_id",)) -> DataFrame:
     """One ``(movie_id, key_name, key_value)`` row per movie and applicable rule, in one scan.
 
-    Movies without a key still yield rows, with a NULL ``movie_id``.
+    Movies without a key still yield rows, with a NULL ``movie_id``. ``keep`` lists the movie columns
+    carried onto each label row.
     """
     rules = attribute_rules()
     entries = [F.when(rules[n][0], F.struct(F.lit(n).alias("key_name"), rules[n][1].alias("key_value")))
                for n in names]
-    return (movies.select("movie_id", F.explode(F.array(*entries)).alias("_label"))
+    return (movies.select(*keep, F.explode(F.array(*entries)).alias("_label"))
             .where(F.col("_label").isNotNull())
-            .select("movie_id", "_label.key_name", "_label.key_value"))
+            .select(*keep, "_label.key_name", "_label.key_value"))
 
 
 def as_label_rows(labels: DataFrame, created_at=None) -> DataFrame:
