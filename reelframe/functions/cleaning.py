@@ -14,9 +14,18 @@ from reelframe.schema import CATALOG_TYPES, FLAG_COLUMNS, LONG_TEXT_COLUMNS, NA_
 MAX_TEXT = 1000
 
 
-def blank_to_null(c: Column, na_tokens: list[str] = NA_TOKENS) -> Column:
-    """NULL for a missing cell: NULL, '' or exactly one of the not-available tokens. Spaces are kept."""
-    return F.when(~c.isin(["", *na_tokens]), c)
+def missing_tokens(na_tokens: list[str] = NA_TOKENS) -> Column:
+    """The spellings of a missing cell as one constant array ('' included), to share across columns."""
+    return F.array(*[F.lit(t) for t in ["", *na_tokens]])
+
+
+def blank_to_null(c: Column, tokens: Column | None = None) -> Column:
+    """NULL for a missing cell: NULL, '' or exactly one of the not-available tokens. Spaces are kept.
+
+    ``tokens`` is the array from :func:`missing_tokens`; pass one array when cleaning many columns.
+    """
+    spellings = tokens if tokens is not None else missing_tokens()
+    return F.when(~F.array_contains(spellings, c), c)
 
 
 def is_infinite_text(c: Column) -> Column:
@@ -57,16 +66,23 @@ def truncate_text(c: Column, n: int = MAX_TEXT) -> Column:
     return F.substring(c, 1, n)
 
 
-def clean_cell(name: str, c: Column) -> Column:
-    """Typed catalogue value of the named column from its raw text cell."""
+def clean_value(name: str, c: Column) -> Column:
+    """Typed catalogue value of the named column from a cell whose missing spellings are already NULL."""
     if name in FLAG_COLUMNS:
-        out = text_flag(c)
+        out = F.coalesce(F.lower(c) == F.lit("true"), F.lit(False))
     elif name in NUMERIC_COLUMNS:
-        out = parse_number(c, CATALOG_TYPES[name])
+        sql_type = CATALOG_TYPES[name]
+        scale = int(sql_type.split(",")[1].rstrip(")")) if sql_type.startswith("decimal") else 0
+        out = F.when(~is_infinite_text(c), F.round(c.cast("decimal(38,10)"), scale).cast(sql_type))
     elif name == "release_date":
-        out = lenient_date(c)
+        out = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     elif name in LONG_TEXT_COLUMNS:
-        out = truncate_text(blank_to_null(c))
+        out = truncate_text(c)
     else:
-        out = blank_to_null(c)
+        out = c
     return out.alias(name)
+
+
+def clean_cell(name: str, c: Column) -> Column:
+    """Typed catalogue value of the named column from its raw text cell."""
+    return clean_value(name, blank_to_null(c))

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelframe.functions.cleaning import clean_cell
+from reelframe.functions.cleaning import blank_to_null, clean_value, missing_tokens
 from reelframe.schema import CATALOG_COLUMNS, CATALOG_TYPES, CELL_COLUMNS
 
 ORDER_COLUMNS = ["source_file", "row_no"]
 
 
-def _cell(raw: DataFrame, name: str) -> Column:
-    if name in raw.columns:
+def _cell(columns: set[str], name: str) -> Column:
+    if name in columns:
         return F.col(name).cast("string")
     return F.lit(None).cast("string")
 
@@ -28,7 +28,9 @@ def clean_records(raw: DataFrame) -> DataFrame:
 
     Columns the delivery lacks are NULL (flags false), unknown columns are dropped.
     """
-    return raw.select(*ORDER_COLUMNS, *[clean_cell(c, _cell(raw, c)) for c in CELL_COLUMNS])
+    columns, tokens = set(raw.columns), missing_tokens()
+    present = raw.select(*ORDER_COLUMNS, *[blank_to_null(_cell(columns, c), tokens).alias(c) for c in CELL_COLUMNS])
+    return present.select(*ORDER_COLUMNS, *[clean_value(c, F.col(c)) for c in CELL_COLUMNS])
 
 
 def first_per_key(records: DataFrame, key: str = "movie_id", order: list[str] = ORDER_COLUMNS) -> DataFrame:
