@@ -14,7 +14,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Queries that read the tables directly rather than the typed catalogue.
 DIRECT = {
     "run_totals", "category_stats", "test_time_stats", "time_distribution", "run_positions", "category_shares",
-    "compare_runs", "winner_tally", "duplicate_deliveries",
+    "compare_runs", "winner_tally", "duplicate_deliveries", "delivery_quality", "validate_catalog_rows",
+    "run_extremes", "category_extremes", "time_vs_rows_trend",
 }
 
 
