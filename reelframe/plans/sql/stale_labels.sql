@@ -1,0 +1,26 @@
+WITH computed AS (
+    SELECT movie_id, key_name, key_value FROM (
+        SELECT movie_id, 'rating_category' AS key_name,
+               CASE WHEN vote_average >= 8.0 THEN 'excellent' WHEN vote_average >= 7.0 THEN 'good' WHEN vote_average >= 6.0 THEN 'average'
+                    WHEN vote_average >= 5.0 THEN 'below_average' ELSE 'poor' END AS key_value
+        FROM m WHERE vote_average IS NOT NULL
+        UNION ALL
+        SELECT movie_id, 'runtime_category',
+               CASE WHEN runtime >= 180 THEN 'very_long' WHEN runtime >= 120 THEN 'long' WHEN runtime >= 90 THEN 'standard'
+                    WHEN runtime >= 60 THEN 'short' ELSE 'very_short' END
+        FROM m WHERE runtime IS NOT NULL
+        UNION ALL
+        SELECT movie_id, 'budget_category',
+               CASE WHEN budget >= 100000000 THEN 'blockbuster' WHEN budget >= 50000000 THEN 'big_budget'
+                    WHEN budget >= 10000000 THEN 'medium_budget' WHEN budget >= 1000000 THEN 'low_budget' ELSE 'micro_budget' END
+        FROM m WHERE budget > 0)
+    WHERE movie_id IS NOT NULL
+), stored AS (
+    SELECT movie_id, key_name, list_sort(list_distinct(list(key_value))) AS vals
+    FROM movie_labels
+    WHERE movie_id IS NOT NULL AND key_name IN ('rating_category', 'runtime_category', 'budget_category')
+    GROUP BY movie_id, key_name
+)
+SELECT c.movie_id, c.key_name, s.vals AS stored_values, c.key_value AS computed_value
+FROM computed c JOIN stored s ON s.movie_id = c.movie_id AND s.key_name = c.key_name
+WHERE NOT list_contains(s.vals, c.key_value)
