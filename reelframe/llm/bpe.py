@@ -21,6 +21,9 @@ from reelframe.llm.common import documents
 #: The public word pattern of this family of vocabularies; the words of a text cover it without gaps.
 WORDS = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: How much is encoded and handed on at a time, which bounds a task's memory.
+WORDS_AT_ONCE, ROWS_AT_ONCE = 20_000, 500
+
 
 def load_tokenizer(vocabulary: str):
     """The tokenizer definition as text, read on the driver so that executors need no local copy."""
@@ -62,13 +65,20 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
             table = lists.flatten().dictionary_encode()
-            encoded = [x.ids for x in tokenizer.encode_batch(table.dictionary.to_pylist(), add_special_tokens=False)]
-            starts = np.concatenate([[0], np.cumsum([len(x) for x in encoded], dtype=np.int64)]).astype(np.int64)
-            flat = pa.array(np.fromiter((i for x in encoded for i in x), np.int32, int(starts[-1])))
-            found, ends = ragged_take(flat, starts, table.indices.to_numpy(zero_copy_only=False).astype(np.int64))
-            cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-            out = pa.ListArray.from_arrays(pa.array(ends[cuts.astype(np.int64)].astype(np.int32)), found)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], out], names=names)
+            sizes, parts = [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
+            for at in range(0, len(table.dictionary), WORDS_AT_ONCE):
+                encoded = tokenizer.encode_batch_fast(table.dictionary[at:at + WORDS_AT_ONCE].to_pylist(), add_special_tokens=False)
+                parts += [np.array(x.ids, np.int32) for x in encoded]
+                sizes.append(np.array([len(x) for x in encoded], np.int64))
+                parts = [np.concatenate(parts)]
+            starts, flat = np.cumsum(np.concatenate(sizes)), pa.array(parts[0])
+            places = table.indices.to_numpy(zero_copy_only=False)
+            cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
+            for at in range(0, len(lists), ROWS_AT_ONCE):
+                own = cuts[at:at + ROWS_AT_ONCE + 1]
+                found, ends = ragged_take(flat, starts, places[own[0]:own[-1]].astype(np.int64))
+                out = pa.ListArray.from_arrays(pa.array(ends[own - own[0]].astype(np.int32)), found)
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, len(out)) for c in batch.columns[:-1]), out], names=names)
 
     return kept.select("*", words.alias("words of the text")).mapInArrow(run, schema)
 
