@@ -1,9 +1,8 @@
 """Exact ranks and quantiles within groups, without sending a whole group to one task.
 
 A window ``row_number()`` or an exact ``percentile`` aggregate needs every row of a group in one task; with
-one group holding a third of the data that task is the whole job. Both are used only after a count shows
-every group is below a bound. Beyond it, rows are range-partitioned on
-(group, order) instead, so a large group spreads over many sorted partitions. The sorted rows are
+one group holding a third of the data that task is the whole job. Here rows are range-partitioned on
+(group, order) instead, whatever the size of the groups, so a large group spreads over many sorted partitions. The sorted rows are
 checkpointed with their partition number and position in the partition, which fixes the layout. A small
 table of (partition, group) counts then gives every group's offset in each partition, and from it the rank
 of every row or the location of any wanted rank.
@@ -17,16 +16,6 @@ from pyspark.sql import functions as F
 from reelframe.session import shared_dir
 
 PID, IDX = "_part", "_pos"
-# Largest group that may be handled inside one task (exact ``percentile`` buffer or window sort).
-MAX_GROUP_ROWS = 2_000_000
-
-
-def _largest_group(df: DataFrame, group_cols: list[str]) -> int:
-    """Row count of the largest group, from a partially aggregated count (one small job)."""
-    if not group_cols:
-        return int(df.count())
-    top = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
 
 
 def _sorted_layout(df: DataFrame, group_cols: list[str], order_cols: list[str],
@@ -51,16 +40,12 @@ def _sorted_layout(df: DataFrame, group_cols: list[str], order_cols: list[str],
 
 
 def group_positions(df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "position",
-                    partitions: int | None = None, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """``df`` with the zero-based position of each row within its group, in ``order_cols`` order.
 
-    ``order_cols`` must order the rows of a group totally. Group values must not be NULL. When no group
-    exceeds ``max_group_rows`` a window numbers each group inside one task; otherwise the groups are
-    spread over range partitions.
+    ``order_cols`` must order the rows of a group totally. Group values must not be NULL. Groups are spread
+    over range partitions.
     """
-    if _largest_group(df, group_cols) <= max_group_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("int"))
     laid, segments = _sorted_layout(df, group_cols, order_cols, partitions)
     return (laid.join(segments, [PID, *group_cols])
             .withColumn(name, (F.col("_before") + F.col(IDX) - F.col("_first")).cast("int"))
@@ -75,23 +60,15 @@ def _combine(lo: Column, hi: Column, frac: Column) -> Column:
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value: str, probs: dict[str, float],
-                    tie_cols: list[str] | None = None, partitions: int | None = None,
-                    max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                    tie_cols: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolating linearly at position ``p * (n - 1)``.
 
     ``probs`` maps output column names to probabilities. Rows with a NULL value are ignored. ``tie_cols``
     make the sort order total, so runs of equal values still spread over partitions. Returns one row per
     group with ``n`` and one column per probability. Without group columns, one row for the whole input.
-
-    When no group holds more than ``max_group_rows`` values, Spark's exact ``percentile`` aggregate does
-    the work, since its per-group buffer is then bounded; larger groups take the distributed path.
     """
     groups = list(group_cols) or ["_all"]
     data = df.where(F.col(value).isNotNull())
-    if _largest_group(data, list(group_cols)) <= max_group_rows:
-        exact = F.percentile(F.col(value), list(probs.values()))
-        return (data.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), exact.alias("_q"))
-                .select(*group_cols, "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(probs)]))
     if not group_cols:
         data = data.withColumn("_all", F.lit(0))
     tie = list(tie_cols) if tie_cols else []

@@ -15,19 +15,9 @@ from reelframe.plans import reports as R
 from reelframe.sources import tables
 
 
-_VIEWS: dict[tuple, DataFrame] = {}
-
-
 def catalogue(spark: SparkSession, base: str, with_id: bool = False) -> DataFrame:
-    """Typed catalogue rows of the delivered records in ``base``.
-
-    The lazily defined view is built once per session and folder and shared by every report, like a
-    registered temporary view; each report only adds its own steps to the plan.
-    """
-    key = (id(spark), spark.sparkContext.applicationId, base, with_id)
-    if key not in _VIEWS:
-        _VIEWS[key] = catalog_from_raw(tables.movie_raw(spark, base), with_id=with_id)
-    return _VIEWS[key]
+    """Typed catalogue rows of all records delivered to ``base`` so far."""
+    return catalog_from_raw(tables.movie_raw(spark, base), with_id=with_id)
 
 
 def stored_labels(spark: SparkSession, base: str) -> DataFrame:

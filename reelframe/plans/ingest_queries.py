@@ -7,7 +7,6 @@ Jobs that write tables keep them in a workspace under the session's shared folde
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelframe.operators import quality
 from reelframe.plans import jobs
@@ -15,12 +14,13 @@ from reelframe.plans.catalog_queries import catalogue, stored_labels
 from reelframe.session import input_tag, work_dir
 from reelframe.sources import csv_text, tables
 
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def job_dir(spark: SparkSession, base: str, job: str, table: str) -> str:
-    """Where ``job`` keeps ``table`` for the inputs in ``base``."""
-    return work_dir(spark, LAYOUT_VERSION, input_tag(base), job, table)
+    """Where ``job`` keeps ``table`` for the files now in ``base``; another session finds the same place."""
+    files = sorted(tables.movie_raw(spark, base).inputFiles() + tables.catalog_csv(spark, base).inputFiles())
+    return work_dir(spark, LAYOUT_VERSION, input_tag("\n".join([base, *files])), job, table)
 
 
 def load_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -75,8 +75,3 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
     movies = catalogue(spark, base, with_id=True).select("id", "movie_id")
     return quality.check_constraints(movies, stored_labels(spark, base).select("movie_id", "key_name"))
-
-
-def catalog_rows(df: DataFrame) -> DataFrame:
-    """Drop lineage columns, keeping the catalogue's own."""
-    return df.select(*[F.col(c) for c in df.columns if c not in jobs.LINEAGE])

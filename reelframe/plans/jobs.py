@@ -2,15 +2,12 @@
 
 The stored catalogue keeps, beside the typed columns, the ``source_file`` and ``row_no`` each movie came
 from, and is partitioned by ``release_year`` so year filters skip whole folders. Labels keep the catalogue
-row ``movie_row_id`` they were derived from. These lineage columns make every job safe to rerun: a delivery
-file already present is skipped, a stored key is never inserted again and a labelled row is not labelled
-twice, so a job stopped part-way is simply run again.
+row ``movie_row_id`` they were derived from. These columns make every job safe to rerun: each record and each
+label is looked up on its own and added only if it is missing, so a job stopped part-way is simply run again.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from reelframe.schema import CELL_COLUMNS, LABEL_COLUMNS
 from reelframe.sources import csv_text
 
 LINEAGE = ["source_file", "row_no"]
+LABEL_TYPES = "id bigint, movie_id int, key_name string, key_value string, key_type string, created_at timestamp_ntz"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -43,31 +41,31 @@ def _next_id(stored: DataFrame | None) -> int:
 def merge_records(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Insert-if-absent of cleaned delivery records into the stored catalogue at ``path``.
 
-    Records of files already stored are skipped. Of the rest, the first record of each key that is not
-    stored yet is inserted, and every record without a key. Stored rows never change. New rows get ids
-    above every stored id. Returns the stored catalogue after the merge.
+    The first record of each key that is not stored yet is inserted, and every record without a key whose
+    place in its delivery file is not stored yet. Stored rows never change, and nothing is skipped because its
+    file was seen: after a load that stopped part-way, the same call adds exactly what is missing. New rows
+    get ids above every stored id. Returns the stored catalogue after the merge.
     """
     stored = spark.read.parquet(path) if table_exists(spark, path) else None
-    pending = records
-    if stored is not None:
-        seen = stored.select("source_file").distinct()
-        pending = pending.join(seen, "source_file", "left_anti")
-    firsts = first_per_key(pending)
+    firsts = first_per_key(records)
     if stored is not None:
-        stored_keys = stored.where(F.col("movie_id").isNotNull()).select("movie_id").distinct()
-        keyed = firsts.where(F.col("movie_id").isNotNull()).join(stored_keys, "movie_id", "left_anti")
-        firsts = keyed.unionByName(firsts.where(F.col("movie_id").isNull()))
+        keyed, keyless = F.col("movie_id").isNotNull(), F.col("movie_id").isNull()
+        new = firsts.where(keyed).join(stored.where(keyed).select("movie_id"), "movie_id", "left_anti")
+        firsts = new.unionByName(firsts.where(keyless).join(stored.where(keyless).select(*LINEAGE), LINEAGE, "left_anti"))
     start = _next_id(stored)
-    new_rows = firsts.select((F.lit(start) + F.monotonically_increasing_id()).alias("id"), *CELL_COLUMNS, *LINEAGE)
     # Range partitioning on the year and a unique record position spreads a large year over several
-    # writers while keeping each writer to a few year folders.
-    (new_rows.repartitionByRange("release_year", "source_file", "row_no")
+    # writers while keeping each writer to a few year folders. Ids are given in the writing stage itself, so
+    # a task that runs again writes the same range of them.
+    dealt = firsts.select(*CELL_COLUMNS, *LINEAGE).repartitionByRange("release_year", "source_file", "row_no")
+    (dealt.select((F.lit(start) + F.monotonically_increasing_id()).alias("id"), *CELL_COLUMNS, *LINEAGE)
      .write.mode("append").partitionBy("release_year").parquet(path))
     return read_stored_catalog(spark, path)
 
 
 def read_stored_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The stored catalogue in table column order and types."""
+    """The stored catalogue in table column order and types; empty if no movie was ever stored."""
+    if not table_exists(spark, path):
+        return conform(spark.createDataFrame([], "id bigint"))
     return conform(spark.read.parquet(path))
 
 
@@ -83,15 +81,14 @@ def import_catalog_files(spark: SparkSession, files: DataFrame, path: str) -> Da
 
 
 def derive_attributes(spark: SparkSession, catalog_path: str, labels_path: str) -> DataFrame:
-    """Derive and append labels for every stored catalogue row not labelled yet; return the label table."""
+    """Derive labels for the stored catalogue and append those not stored yet; return the label table."""
     movies = spark.read.parquet(catalog_path).select("id", "movie_id", "vote_average", "runtime", "budget")
-    if table_exists(spark, labels_path):
-        done = spark.read.parquet(labels_path).select(F.col("movie_row_id").alias("id")).distinct()
-        movies = movies.join(done, "id", "left_anti")
-        start = _next_id(spark.read.parquet(labels_path))
-    else:
-        start = 0
     labelled = derive_labels(movies.withColumnRenamed("id", "movie_row_id"), keep=["movie_id", "movie_row_id"])
+    start = 0
+    if table_exists(spark, labels_path):
+        stored = spark.read.parquet(labels_path)
+        labelled = labelled.join(stored.select("movie_row_id", "key_name"), ["movie_row_id", "key_name"], "left_anti")
+        start = _next_id(stored)
     rows = labelled.select(
         (F.lit(start) + F.monotonically_increasing_id()).alias("id"),
         F.col("movie_id").cast("int").alias("movie_id"), "key_name", "key_value",
@@ -102,6 +99,9 @@ def derive_attributes(spark: SparkSession, catalog_path: str, labels_path: str)
 
 
 def read_stored_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The stored labels; empty if none was ever stored."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], LABEL_TYPES).select(*LABEL_COLUMNS)
     return spark.read.parquet(path).select(*LABEL_COLUMNS)
 
 
@@ -109,7 +109,3 @@ def write_quarantine(df: DataFrame, path: str) -> DataFrame:
     """Write a rule-violation list beside a load (replacing an earlier list) and return it."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def workspace(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)

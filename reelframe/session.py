@@ -56,7 +56,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for tables a job writes on behalf of its inputs."""
-    return os.path.join(shared_dir(spark), "reelframe", *parts)
+    session_dir = shared_dir(spark)
+    # The session's own checkpoint folder has a random name; tables lie beside it, where later sessions find them.
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or session_dir, "reelframe", *parts)
 
 
 def input_tag(path: str) -> str:

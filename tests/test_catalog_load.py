@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelframe.operators.catalog import catalog_from_raw
 from reelframe.operators.quality import check_constraints, load_profile
-from reelframe.plans import jobs
+from reelframe.plans import catalog_queries, jobs
 from reelframe.schema import CELL_COLUMNS
 from reelframe.sources import csv_text
 
@@ -57,6 +57,30 @@ def test_load_and_label_jobs_are_safe_to_rerun(spark, sf001, scratch):
     assert counts.duplicate_labels == 0
 
 
+def test_loads_that_stopped_part_way_are_completed(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "movie_raw.parquet")).where("row_no < 60")
+    whole, half = os.path.join(scratch, "whole"), os.path.join(scratch, "half")
+    want = jobs.load_catalog(spark, raw, whole).drop("id")
+    jobs.load_catalog(spark, raw.where("row_no % 2 = 0 AND movie_id = ''"), half)
+    jobs.load_catalog(spark, raw.where("row_no < 20"), half)
+    got = jobs.load_catalog(spark, raw, half).drop("id")
+    assert got.count() == want.count()
+    assert got.select("movie_id", "title").exceptAll(want.select("movie_id", "title")).count() == 0
+    labels, partial = os.path.join(scratch, "labels"), os.path.join(scratch, "partial")
+    n = jobs.derive_attributes(spark, whole, labels).count()
+    spark.read.parquet(labels).where("key_name = 'rating_category'").write.partitionBy("key_name").parquet(partial)
+    assert jobs.derive_attributes(spark, whole, partial).count() == n
+
+
+def test_catalogue_queries_see_new_deliveries(spark, sf001, scratch):
+    raw = spark.read.parquet(os.path.join(sf001, "movie_raw.parquet"))
+    path = os.path.join(scratch, "movie_raw.parquet")
+    raw.where("row_no < 5").write.parquet(path)
+    before = catalog_queries.catalogue(spark, scratch).count()
+    raw.where("row_no >= 5").write.mode("append").parquet(path)
+    assert catalog_queries.catalogue(spark, scratch).count() > before
+
+
 # Made-up delivery text for the test: quoted commas, doubled quotes, a newline inside a cell, a blank key
 # header, an unknown column and a missing column.
 CSV_BODY = (

@@ -17,7 +17,7 @@ def test_quantiles_match_numpy_with_a_hot_group_and_ties(spark):
     rows += [("nulls", 0, None), ("nulls", 1, 4.0)]
     df = spark.createDataFrame(rows, "g string, k int, v double")
     got = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "med": 0.5, "q3": 0.75}, tie_cols=["k"],
-                                           partitions=7, max_group_rows=0).collect()}
+                                           partitions=7).collect()}
     groups = {}
     for g, _, v in rows:
         if v is not None:
@@ -31,7 +31,7 @@ def test_quantiles_match_numpy_with_a_hot_group_and_ties(spark):
 def test_median_of_everything(spark):
     df = spark.createDataFrame([(float(x),) for x in [5, 1, 4, 2]], "v double")
     assert exact_quantiles(df, [], "v", {"m": 0.5}).first().m == 3.0
-    assert exact_quantiles(df, [], "v", {"m": 0.5}, max_group_rows=0).first().m == 3.0
+    assert exact_quantiles(df, [], "v", {"m": 0.5}).first().m == 3.0
 
 
 def test_bounded_and_distributed_paths_agree(spark):
@@ -39,7 +39,7 @@ def test_bounded_and_distributed_paths_agree(spark):
     df = spark.createDataFrame([(rng.choice("abc"), i, rng.random()) for i in range(500)], "g string, k int, v double")
     probs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
     fast = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tie_cols=["k"]).collect()}
-    spread = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tie_cols=["k"], max_group_rows=0).collect()}
+    spread = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tie_cols=["k"]).collect()}
     for g in fast:
         assert fast[g].n == spread[g].n
         for c in probs:
@@ -51,7 +51,7 @@ def test_positions_match_a_window_for_any_partitioning(spark):
     rows = [(f"f{rng.randint(0, 3)}", rng.choice(["a", "b"]), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "f string, c string, line long")
     for parts in (1, 5, 16):
-        got = {r.line: r.position for r in group_positions(df, ["f", "c"], ["line"], partitions=parts, max_group_rows=0).collect()}
+        got = {r.line: r.position for r in group_positions(df, ["f", "c"], ["line"], partitions=parts).collect()}
         expect = {}
         for key in {(f, c) for f, c, _ in rows}:
             lines = sorted(line for f, c, line in rows if (f, c) == key)

@@ -41,5 +41,5 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 def test_reports_are_not_empty(spark, sf001):
-    for name in ["with_categories", "stored_rating_distribution", "category_crosstab", "genre_report_all"]:
+    for name in ["attribute_summary", "stored_rating_distribution", "category_crosstab", "genre_report_all"]:
         assert spark_query(name)(spark, sf001).count() > 0, name
