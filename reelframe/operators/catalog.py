@@ -2,8 +2,8 @@
 
 Cleaning is a single projection of built-in expressions. Keeping the first delivery of each movie key is
 an aggregation of the key's earliest position (partially aggregated before the shuffle, so a key delivered
-millions of times costs one row per task) followed by a semi join that keeps that record. Records without a
-key never enter a shuffle: each is a movie of its own.
+millions of times costs one row per task) followed by a semi join on the position, which spreads evenly. A
+record without a key is a movie of its own: its position takes the place of the key.
 """
 
 from __future__ import annotations
@@ -40,13 +40,12 @@ def first_per_key(records: DataFrame, key: str = "movie_id", order: list[str] =
     combines partially before the shuffle; the semi join then keeps exactly that record, and lets the
     optimizer prune whatever columns later steps do not read.
     """
-    keyed = records.where(F.col(key).isNotNull())
-    earliest = (keyed.select(key, *order)
-                .groupBy(key)
+    own = F.when(F.col(key).isNull(), F.struct(*order)).alias("_own")
+    earliest = (records.select(key, own, *order)
+                .groupBy(key, "_own")
                 .agg(F.min(F.struct(*order)).alias("_first"))
-                .select(key, *[F.col(f"_first.{c}").alias(c) for c in order]))
-    firsts = keyed.join(earliest, [key, *order], "left_semi")
-    return firsts.unionByName(records.where(F.col(key).isNull()))
+                .select("_first.*"))
+    return records.join(earliest, order, "left_semi")
 
 
 def catalog_from_records(records: DataFrame, with_id: bool = True) -> DataFrame:

@@ -1,18 +1,25 @@
 """Key-value category labels: derive them from figures, attach them back as columns, and audit them.
 
-Labels are joined to movies on the integer movie key. Movies without a key can match nothing, so they are
-routed around the join rather than sent to one shuffle partition together.
+Labels are joined to movies on the integer movie key. Movies without a key can match nothing; in a left join
+they get spread-out keys outside the integer range, so that they do not meet in one shuffle partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.bands import attribute_rules
-from reelframe.schema import DERIVED_ATTRIBUTES, LABEL_COLUMNS
+from reelframe.functions.numeric import mean_double
+from reelframe.schema import DERIVED_ATTRIBUTES
 
 JOIN_KEY = "_movie_key"
+INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
+
+
+def spread_key(key: Column, *others: Column | str) -> Column:
+    """``key`` as a bigint, or for a NULL key a number below the integer range, dealt by the ``others``."""
+    return F.coalesce(key.cast("bigint"), F.lit(INT_MIN - 1) - F.pmod(F.xxhash64(*others), F.lit(1 << 40)))
 
 
 def derive_labels(movies: DataFrame, names: list[str] = DERIVED_ATTRIBUTES,
@@ -30,26 +37,9 @@ def derive_labels(movies: DataFrame, names: list[str] = DERIVED_ATTRIBUTES,
             .select(*keep, "_label.key_name", "_label.key_value"))
 
 
-def as_label_rows(labels: DataFrame, created_at=None) -> DataFrame:
-    """Complete label rows: a unique ``id``, ``key_type`` 'string' and the load time."""
-    created = created_at if created_at is not None else F.localtimestamp()
-    return labels.select(
-        F.monotonically_increasing_id().alias("id"),
-        F.col("movie_id").cast("int").alias("movie_id"),
-        "key_name", "key_value",
-        F.lit("string").alias("key_type"),
-        created.cast("timestamp_ntz").alias("created_at"),
-    ).select(*LABEL_COLUMNS)
-
-
-def derive_attributes(movies: DataFrame) -> DataFrame:
-    """Stored-form rating, runtime and budget labels of every catalogue movie."""
-    return as_label_rows(derive_labels(movies))
-
-
 def labels_named(kv: DataFrame, name: str, column: str | None = None) -> DataFrame:
-    """``(_movie_key, <column>)`` for the stored labels of one attribute; NULL keys dropped."""
-    return (kv.where((F.col("key_name") == name) & F.col("movie_id").isNotNull())
+    """``(_movie_key, <column>)`` for the stored labels of one attribute; keys that no movie can have dropped."""
+    return (kv.where((F.col("key_name") == name) & F.col("movie_id").between(INT_MIN, INT_MAX))
             .select(F.col("movie_id").cast("bigint").alias(JOIN_KEY), F.col("key_value").alias(column or name)))
 
 
@@ -60,16 +50,12 @@ def with_labels(movies: DataFrame, kv: DataFrame, names: list[str], how: str = "
     NULL and keeps the movie; with ``how='inner'`` the movie must carry every name. Chained joins share the
     movie-key partitioning, so only the label sides are shuffled after the first join.
     """
-    keyed = movies.where(F.col("movie_id").isNotNull()).withColumn(JOIN_KEY, F.col("movie_id").cast("bigint"))
-    for name in names:
-        keyed = keyed.join(labels_named(kv, name), JOIN_KEY, how)
-    keyed = keyed.drop(JOIN_KEY)
     if how == "inner":
-        return keyed
-    unkeyed = movies.where(F.col("movie_id").isNull())
+        movies = movies.where(F.col("movie_id").isNotNull())
+    keyed = movies.withColumn(JOIN_KEY, spread_key(F.col("movie_id"), *movies.columns))
     for name in names:
-        unkeyed = unkeyed.withColumn(name, F.lit(None).cast("string"))
-    return keyed.unionByName(unkeyed)
+        keyed = keyed.join(labels_named(kv, name), JOIN_KEY, how)
+    return keyed.drop(JOIN_KEY)
 
 
 def with_any_label(movies: DataFrame, kv: DataFrame) -> DataFrame:
@@ -87,6 +73,34 @@ def attach_attributes(movies: DataFrame, kv: DataFrame, names: list[str] = DERIV
     return with_labels(movies.select("movie_id", "title"), kv, names, "left").select("movie_id", "title", *names)
 
 
+def label_coverage(movies: DataFrame, kv: DataFrame) -> DataFrame:
+    """Per release year and stored attribute name: movies, how many carry the attribute, and their share.
+
+    Years without any such label count too. A label stored twice counts once, and a movie without a key carries none.
+    """
+    names = kv.agg(F.collect_set("key_name")).scalar()
+    grid = (movies.groupBy("release_year").agg(F.count(F.lit(1)).alias("movies"))
+            .select("release_year", "movies", F.explode(names).alias("key_name")))
+    held = kv.where(F.col("movie_id").isNotNull()).select(F.col("movie_id").alias(JOIN_KEY), "key_name").distinct()
+    found = (movies.where(F.col("movie_id").isNotNull())
+             .select(F.col("movie_id").cast("bigint").alias(JOIN_KEY), F.col("release_year").alias("_year"))
+             .join(held, JOIN_KEY).groupBy("_year", F.col("key_name").alias("_name")).agg(F.count(F.lit(1)).alias("_labelled")))
+    labelled = F.coalesce("_labelled", F.lit(0).cast("bigint"))
+    return (grid.join(found, F.col("release_year").eqNullSafe(F.col("_year")) & (F.col("key_name") == F.col("_name")), "left")
+            .select("release_year", "key_name", "movies", labelled.alias("labelled"), (labelled / F.col("movies")).alias("share")))
+
+
+def language_group_summary(movies: DataFrame, kv: DataFrame) -> DataFrame:
+    """Per stored ``language_group`` label: movies, mean rating, and the share with known budget and revenue."""
+    groups = labels_named(kv, "language_group").distinct()
+    funded = F.count_if((F.col("budget") > 0) & (F.col("revenue") > 0))
+    return (movies.where(F.col("movie_id").isNotNull())
+            .select(F.col("movie_id").cast("bigint").alias(JOIN_KEY), "vote_average", "budget", "revenue")
+            .join(groups, JOIN_KEY).groupBy("language_group")
+            .agg(F.count(F.lit(1)).alias("movies"), mean_double(F.col("vote_average"), 1).alias("avg_rating"),
+                 (funded / F.count(F.lit(1))).alias("funded_share")))
+
+
 def _label_pairs(labels: DataFrame) -> DataFrame:
     return (labels.where(F.col("movie_id").isNotNull() & F.col("key_name").isin(DERIVED_ATTRIBUTES))
             .select(F.col("movie_id").cast("bigint").alias("movie_id"), "key_name", "key_value"))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelframe.functions.cleaning import blank_to_null, lenient_date, parse_number
+from reelframe.operators.catalog import clean_records
+from reelframe.operators.labels import spread_key
 from reelframe.schema import CELL_COLUMNS, CATALOG_COLUMNS, LONG_TEXT_COLUMNS, MEASURE_COLUMNS
 from reelframe.sources.csv_text import header_column
 
@@ -30,6 +32,7 @@ def flag_rules(raw: DataFrame) -> DataFrame:
     key_cell = F.col("movie_id")
     records = raw.select(*ORDER, F.col("movie_id").alias("movie_key"),
                          parse_number(key_cell, "int").alias("_key"),
+                         spread_key(parse_number(key_cell, "int"), *ORDER).alias("_join_key"),
                          blank_to_null(F.col("release_date")).alias("_date_cell"),
                          lenient_date(F.col("release_date")).alias("_date"),
                          parse_number(F.col("release_year"), "int").alias("_year"),
@@ -37,8 +40,8 @@ def flag_rules(raw: DataFrame) -> DataFrame:
                          F.col("release_year").alias("_year_cell"),
                          *[F.length(F.col(c)).alias(f"_len_{c}") for c in LONG_TEXT_COLUMNS])
     first = (records.where(F.col("_key").isNotNull())
-             .groupBy("_key").agg(F.min(F.struct(*ORDER)).alias("_first")))
-    keyed = records.join(first, "_key", "left")
+             .groupBy("_join_key").agg(F.min(F.struct(*ORDER)).alias("_first")))
+    keyed = records.join(first, "_join_key", "left")
     earlier = F.col("_key").isNotNull() & (F.struct(*ORDER) != F.col("_first"))
     measures = [F.col(c) for c in MEASURE_COLUMNS if c != "release_year"] + [F.col("_year_cell")]
     infinite = F.lit(False)
@@ -73,10 +76,13 @@ def delivery_quality(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """Movie keys delivered more than once: deliveries, distinct versions, and first and last file."""
+    """Movie keys delivered more than once: deliveries, distinct versions, and first and last file.
+
+    Versions are told apart by a digest of all cells, so the cells themselves are not shuffled.
+    """
     cells = [F.col(c) for c in CELL_COLUMNS]
     keyed = raw.select(parse_number(F.col("movie_id"), "int").alias("movie_id"), *ORDER,
-                       F.struct(*cells).alias("_version")).where(F.col("movie_id").isNotNull())
+                       F.sha2(F.to_json(F.struct(*cells)), 256).alias("_version")).where(F.col("movie_id").isNotNull())
     return (keyed.groupBy("movie_id")
             .agg(F.count(F.lit(1)).alias("deliveries"),
                  F.count_distinct("_version").alias("versions"),
@@ -87,6 +93,27 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
                     F.col("_first.source_file").alias("first_file"), F.col("_last.source_file").alias("last_file")))
 
 
+def delivery_drift(raw: DataFrame) -> DataFrame:
+    """Per delivery file: keys delivered again, and how many differ from their first delivery in three figures.
+
+    A key counts once per file. A NULL figure differs from a value, and two NULLs are equal.
+    """
+    figures = {"vote_average": "rating_changed", "revenue": "revenue_changed", "vote_count": "votes_changed"}
+    records = (clean_records(raw).where(F.col("movie_id").isNotNull())
+               .select("movie_id", *ORDER, F.struct(*figures).alias("_now")))
+    # A file's deliveries of one key with equal figures become one row before the join.
+    versions = records.groupBy("movie_id", "source_file", "_now").agg(F.max("row_no").alias("row_no"))
+    first = records.groupBy("movie_id").agg(F.min(F.struct(*ORDER)).alias("_at"), F.min_by("_now", F.struct(*ORDER)).alias("_then"))
+    changed = [(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_then.{c}"))).alias(name) for c, name in figures.items()]
+    keys = (versions.join(first, "movie_id").where(F.struct(*ORDER) != F.col("_at"))
+            .select("movie_id", "source_file", *changed)
+            .groupBy("movie_id", "source_file").agg(*[F.max(n).alias(n) for n in figures.values()]))
+    counts = keys.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("redelivered_keys"), *[F.count_if(n).alias(n) for n in figures.values()],
+        F.count_if(F.greatest(*figures.values())).alias("any_changed"))
+    return raw.select("source_file").distinct().join(counts, "source_file", "left").fillna(0)
+
+
 def check_constraints(movies: DataFrame, labels: DataFrame) -> DataFrame:
     """One row of integrity-violation counts for the catalogue (with ``id``) and the stored labels."""
     movie_key = F.col("movie_id")

@@ -103,12 +103,17 @@ def _fences(records: DataFrame) -> DataFrame:
                     (F.col("q1") - iqr * 1.5).alias("_low"), (F.col("q3") + iqr * 1.5).alias("_high"))
 
 
+def _beside_fences(records: DataFrame, salts: int = 64) -> DataFrame:
+    """Records with their category's quartiles and whiskers; a category is dealt over ``salts`` join keys."""
+    fences = _fences(records).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = records.withColumn("_salt", F.pmod(F.xxhash64(*RECORD_KEY), F.lit(salts)).cast("int"))
+    return salted.join(fences, ["category", "_salt"])
+
+
 def time_distribution(runs: DataFrame) -> DataFrame:
     """Box-plot figures per category: quartiles, whiskers at 1.5 IQR and the count of outliers."""
-    records = categorised_runs(runs)
-    fences = _fences(records)
     t = F.col("execution_time")
-    return (records.select("category", "execution_time").join(fences, "category")
+    return (_beside_fences(categorised_runs(runs).select("category", "execution_time", *RECORD_KEY))
             .groupBy("category", "q1", "median", "q3")
             .agg(F.min(F.when(t >= F.col("_low"), t)).alias("whisker_low"),
                  F.max(F.when(t <= F.col("_high"), t)).alias("whisker_high"),
@@ -118,9 +123,8 @@ def time_distribution(runs: DataFrame) -> DataFrame:
 
 def time_outliers(runs: DataFrame) -> DataFrame:
     """Runs whose time lies outside their category's whiskers (beyond 1.5 IQR from the quartiles)."""
-    records = categorised_runs(runs)
     t = F.col("execution_time")
-    return (records.join(_fences(records).select("category", "_low", "_high"), "category")
+    return (_beside_fences(categorised_runs(runs))
             .where((t < F.col("_low")) | (t > F.col("_high")))
             .select("log_file", "line_no", "category", "test_name", "execution_time"))
 
@@ -134,6 +138,25 @@ def time_vs_rows_trend(runs: DataFrame) -> DataFrame:
                       F.regr_intercept(y, x).alias("intercept"))
 
 
+def time_vs_rows_fitted(runs: DataFrame) -> DataFrame:
+    """Each timed run with a row count, and the time that the trend line expects for it; NULL without a line."""
+    line = time_vs_rows_trend(runs)
+    slope, intercept = line.select("slope").scalar(), line.select("intercept").scalar()
+    return (timed_runs(runs).where(F.col("row_count").isNotNull())
+            .select(*RECORD_KEY, "row_count", "execution_time", (intercept + slope * F.col("row_count")).alias("fitted_time")))
+
+
+def monthly_query_times(runs: DataFrame) -> DataFrame:
+    """Per query name and month: runs, exact median time, and its change against the name's month before."""
+    records = timed_runs(runs).withColumn("month", F.trunc("timestamp", "month"))
+    medians = exact_quantiles(records, ["test_name", "month"], "execution_time", {"median_time": 0.5}, tie_cols=RECORD_KEY)
+    before = F.lag("median_time").over(Window.partitionBy("test_name").orderBy("month"))
+    return (medians.withColumn("previous_median", before)
+            .select("test_name", "month", F.col("n").cast("bigint").alias("runs"), "median_time", "previous_median",
+                    F.when(F.col("previous_median") != 0, 100 * (F.col("median_time") - F.col("previous_median"))
+                           / F.col("previous_median")).alias("change_pct")))
+
+
 def run_positions(runs: DataFrame) -> DataFrame:
     """Zero-based position of each run among its log file's runs of the same category, failed runs included."""
     records = distinct_runs(runs).select("log_file", "line_no", "category", "test_name", "execution_time")

@@ -164,6 +164,14 @@ def attach_attributes(spark: SparkSession, base: str) -> DataFrame:
     return L.attach_attributes(catalogue(spark, base), stored_labels(spark, base))
 
 
+def label_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return L.label_coverage(catalogue(spark, base), stored_labels(spark, base))
+
+
+def language_group_summary(spark: SparkSession, base: str) -> DataFrame:
+    return L.language_group_summary(catalogue(spark, base), stored_labels(spark, base))
+
+
 def reconcile_attributes(spark: SparkSession, base: str) -> DataFrame:
     computed = L.derive_labels(catalogue(spark, base))
     return L.reconcile_attributes(computed, stored_labels(spark, base))

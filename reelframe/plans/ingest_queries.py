@@ -6,6 +6,8 @@ Jobs that write tables keep them in a workspace under the session's shared folde
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.operators import quality
@@ -61,17 +63,29 @@ def load_profile(spark: SparkSession, base: str) -> DataFrame:
 def validate_catalog_rows(spark: SparkSession, base: str) -> DataFrame:
     """Write the quarantine list of rule-breaking delivered records beside the load and return it."""
     found = quality.validate_catalog_rows(tables.movie_raw(spark, base))
-    return jobs.write_quarantine(found, job_dir(spark, base, "load_catalog", "quarantine"))
+    return jobs.write_quarantine(found, job_dir(spark, base, "quarantine", uuid.uuid4().hex))
 
 
 def delivery_quality(spark: SparkSession, base: str) -> DataFrame:
     return quality.delivery_quality(tables.movie_raw(spark, base))
 
 
+def delivery_drift(spark: SparkSession, base: str) -> DataFrame:
+    return quality.delivery_drift(tables.movie_raw(spark, base))
+
+
+def catalog_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Write the catalogue by year, sorted by title, into a new folder; return the value ranges per year."""
+    path = job_dir(spark, base, "catalog_layout", uuid.uuid4().hex)
+    return jobs.inventory(jobs.write_clustered(catalogue(spark, base), path))
+
+
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_deliveries(tables.movie_raw(spark, base))
 
 
 def check_constraints(spark: SparkSession, base: str) -> DataFrame:
-    movies = catalogue(spark, base, with_id=True).select("id", "movie_id")
+    """Violations in the written catalogue and the stored labels."""
+    path = job_dir(spark, base, "check_constraints", "catalog")
+    movies = jobs.load_catalog(spark, tables.movie_raw(spark, base), path).select("id", "movie_id")
     return quality.check_constraints(movies, stored_labels(spark, base).select("movie_id", "key_name"))

@@ -80,6 +80,13 @@ def import_catalog_files(spark: SparkSession, files: DataFrame, path: str) -> Da
     return merge_records(spark, clean_records(records), path)
 
 
+def import_csv_folder(spark: SparkSession, folder: str, path: str, labels_path: str) -> DataFrame:
+    """Import every CSV file in ``folder``, derive the catalogue's labels, and return the catalogue."""
+    import_catalog_files(spark, csv_text.read_folder(spark, folder), path)
+    derive_attributes(spark, path, labels_path)
+    return read_stored_catalog(spark, path)
+
+
 def derive_attributes(spark: SparkSession, catalog_path: str, labels_path: str) -> DataFrame:
     """Derive labels for the stored catalogue and append those not stored yet; return the label table."""
     movies = spark.read.parquet(catalog_path).select("id", "movie_id", "vote_average", "runtime", "budget")
@@ -105,7 +112,26 @@ def read_stored_labels(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LABEL_COLUMNS)
 
 
+def write_clustered(movies: DataFrame, path: str) -> DataFrame:
+    """Write a catalogue copy into the new folder ``path``: a folder per year, files sorted by title.
+
+    Years are cut into title ranges, so a filter on year and title opens few files, and each file's row groups
+    carry narrow title bounds.
+    """
+    (movies.repartitionByRange("release_year", "title", "movie_id")
+     .sortWithinPartitions("release_year", "title", "vote_average").write.partitionBy("release_year").parquet(path))
+    return movies.sparkSession.read.schema(movies.schema).parquet(path)
+
+
+def inventory(movies: DataFrame) -> DataFrame:
+    """Per release year: movies, first and last title, and the range of each measure."""
+    measures = ["vote_average", "revenue", "budget", "popularity", "runtime"]
+    return movies.groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("movies"), F.min("title").alias("first_title"), F.max("title").alias("last_title"),
+        *[f(c).alias(f"{name}_{c}") for c in measures for name, f in (("min", F.min), ("max", F.max))])
+
+
 def write_quarantine(df: DataFrame, path: str) -> DataFrame:
-    """Write a rule-violation list beside a load (replacing an earlier list) and return it."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a rule-violation list into the new folder ``path`` and return it."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -6,10 +6,13 @@ against inline-rule timings).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelframe.operators import runlog as RL
-from reelframe.sources import tables
+from reelframe.session import work_dir
+from reelframe.sources import run_log_json, tables
 
 
 def _runs(spark: SparkSession, base: str) -> DataFrame:
@@ -44,6 +47,21 @@ def time_vs_rows_trend(spark: SparkSession, base: str) -> DataFrame:
     return RL.time_vs_rows_trend(_runs(spark, base))
 
 
+def time_vs_rows_fitted(spark: SparkSession, base: str) -> DataFrame:
+    return RL.time_vs_rows_fitted(_runs(spark, base))
+
+
+def monthly_query_times(spark: SparkSession, base: str) -> DataFrame:
+    return RL.monthly_query_times(_runs(spark, base))
+
+
+def export_run_log(spark: SparkSession, base: str) -> DataFrame:
+    """Write the run log as JSON files into a new folder and return the records read back from them."""
+    path = work_dir(spark, "run-log-json", uuid.uuid4().hex)
+    run_log_json.write(RL.distinct_runs(_runs(spark, base)), path)
+    return run_log_json.read(spark, path)
+
+
 def run_positions(spark: SparkSession, base: str) -> DataFrame:
     return RL.run_positions(_runs(spark, base)).select("log_file", "line_no", "category", "test_name", "position")
 

@@ -1,8 +1,8 @@
-"""Delivered CSV files held as text in a table (``file_name``, ``body``), parsed on the executors.
+"""Delivered CSV files, read from a folder or held as text in a table (``file_name``, ``body``), parsed on the executors.
 
 A body is one UTF-8 file: a header line, then records separated by newlines outside double quotes; a
 quoted cell may hold commas, newlines and doubled quotes. Each file is parsed by the standard ``csv``
-module inside ``mapInPandas``, so files are spread over tasks and rows leave each task in bounded batches.
+module inside ``mapInPandas``. Files are dealt over tasks by name, and rows leave each task in bounded batches.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.schema import CELL_COLUMNS, catalog_column_for_header
@@ -25,21 +25,30 @@ RECORD_SCHEMA = ", ".join(["source_file string", "row_no bigint", *[f"{c} string
 HEADER_SCHEMA = "file_name string, records bigint, headers array<string>"
 
 
-def split_records(body: str) -> list[list[str]]:
-    """Header and data records of one CSV text; a blank line is a record with one empty cell."""
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` (its path) and ``body`` of every file in a folder and the folders in it, each with its own header."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+
+
+def split_records(body: str | None) -> Iterator[list[str]]:
+    """Header and data records of one CSV text in turn; a blank line is a record with one empty cell."""
     csv.field_size_limit(sys.maxsize)
-    return [rec if rec else [""] for rec in csv.reader(io.StringIO(body, newline=""))]
+    return (rec or [""] for rec in csv.reader(io.StringIO(body or "", newline="")))
+
+
+def _dealt(files: DataFrame) -> DataFrame:
+    """Files dealt over tasks by name, since a stored table may hold many of them in one row group."""
+    return files.select("file_name", "body").repartition("file_name")
 
 
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out: list[tuple] = []
     for batch in batches:
         for name, body in zip(batch["file_name"], batch["body"]):
-            records = split_records(body or "")
-            if not records:
-                continue
-            header = records[0]
-            for record_no, rec in enumerate(records[1:]):
+            records = split_records(body)
+            header = next(records, [])
+            for record_no, rec in enumerate(records):
                 for column_no, head in enumerate(header):
                     out.append((name, record_no, column_no, head, rec[column_no] if column_no < len(rec) else ""))
                 if len(out) >= BATCH_ROWS:
@@ -51,7 +60,7 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parse_cells(files: DataFrame) -> DataFrame:
     """One row per file, data record and header position, with the cell's text ('' when empty)."""
-    return files.select("file_name", "body").mapInPandas(_cells, CELL_SCHEMA)
+    return _dealt(files).mapInPandas(_cells, CELL_SCHEMA)
 
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,15 +68,13 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out: list[list] = []
     for batch in batches:
         for name, body in zip(batch["file_name"], batch["body"]):
-            records = split_records(body or "")
-            if not records:
-                continue
+            records = split_records(body)
             slots: dict[str, int] = {}
-            for pos, head in enumerate(records[0]):
+            for pos, head in enumerate(next(records, [])):
                 col = catalog_column_for_header(head)
                 if col is not None and col not in slots:
                     slots[col] = pos
-            for row_no, rec in enumerate(records[1:]):
+            for row_no, rec in enumerate(records):
                 row = [name, row_no]
                 for col in CELL_COLUMNS:
                     pos = slots.get(col)
@@ -86,21 +93,22 @@ def parse_records(files: DataFrame) -> DataFrame:
     Headers map to catalogue columns by the importer's header rule; a column the file lacks is NULL and an
     unknown header is dropped.
     """
-    return files.select("file_name", "body").mapInPandas(_records, RECORD_SCHEMA)
+    return _dealt(files).mapInPandas(_records, RECORD_SCHEMA)
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for name, body in zip(batch["file_name"], batch["body"]):
-            records = split_records(body or "")
-            rows.append((name, max(len(records) - 1, 0), records[0] if records else []))
+            records = split_records(body)
+            headers = next(records, [])
+            rows.append((name, sum(1 for _ in records), headers))
         yield pd.DataFrame(rows, columns=["file_name", "records", "headers"])
 
 
 def parse_headers(files: DataFrame) -> DataFrame:
     """Per file: the number of data records and the header line's cells."""
-    return files.select("file_name", "body").mapInPandas(_headers, HEADER_SCHEMA)
+    return _dealt(files).mapInPandas(_headers, HEADER_SCHEMA)
 
 
 def header_column(header) -> F.Column:

@@ -6,8 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.schema import catalog_schema, label_schema
-
 
 def table_path(base: str, name: str) -> str:
     """Location of a table: ``<base>/<name>.parquet`` when present, else ``<base>/<name>``."""
@@ -40,12 +38,3 @@ def query_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def run_pairs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "run_pairs")
-
-
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored typed catalogue with its fixed schema (no inference)."""
-    return spark.read.schema(catalog_schema()).parquet(path)
-
-
-def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(label_schema()).parquet(path)

@@ -2,13 +2,15 @@
 
 Records are de-duplicated on ``(log_file, line_no)`` in the stream's state, with no watermark, so a record
 logged hours late still counts once. The running aggregation keeps count, sums, extremes and the moments
-for the sample deviation per category; every micro-batch rewrites the small statistics table from the
-complete result. Progress and state live in the checkpoint, so a restarted query resumes without loss or
+for the sample deviation per category; every micro-batch writes the complete small result as a new version,
+and readers take the latest. Progress and state live in the checkpoint, so a restarted query resumes without loss or
 double counting.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,7 +51,8 @@ def run_log_stream_stats(spark: SparkSession, source_dir: str, stats_path: str,
                .parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rounded(batch).coalesce(1).write.mode("overwrite").parquet(stats_path)
+        # A batch that runs again after a failure writes its version once more; the rows are the same.
+        rounded(batch).coalesce(1).write.parquet(f"{stats_path}/version={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (running_category_stats(records).writeStream.outputMode("complete")
               .foreachBatch(publish).option("checkpointLocation", checkpoint_path))
@@ -58,4 +61,8 @@ def run_log_stream_stats(spark: SparkSession, source_dir: str, stats_path: str,
 
 
 def read_stats(spark: SparkSession, stats_path: str) -> DataFrame:
-    return spark.read.parquet(stats_path).orderBy("category")
+    """The latest version of the statistics."""
+    versions = spark.read.parquet(stats_path)
+    latest = versions.agg(F.max("version")).scalar()
+    return (versions.where(F.col("version") == latest).dropDuplicates(["category"])
+            .drop("version", "attempt").orderBy("category"))

@@ -116,6 +116,15 @@ def test_imported_records_map_headers_and_merge(spark, scratch):
     assert again.count() == 3
 
 
+def test_folder_of_files_gives_the_same_catalogue(spark, scratch):
+    folder = os.path.join(scratch, "files")
+    spark.createDataFrame([("f1.csv", CSV_BODY.rstrip("\n")), ("f2.csv", "title,Unnamed: 0\nother order,9")], "file_name string, body string").write.partitionBy("file_name").text(folder)
+    paths = [os.path.join(scratch, p) for p in ("catalog", "labels")]
+    for _ in range(2):  # a second import of the same folder adds nothing
+        got = {r.title: r.movie_id for r in jobs.import_csv_folder(spark, folder, *paths).collect()}
+        assert got == {"Comma, in title": 1, 'He said "hi"': 2, "Two\nlines": None, "other order": 9}
+
+
 def test_load_profile_counts_records_and_headers(spark):
     files = spark.createDataFrame([("f1.csv", CSV_BODY)], "file_name string, body string")
     row = load_profile(csv_text.parse_headers(files)).first()
