@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.operators import quality
+from reelframe.operators import films, quality
 from reelframe.plans import jobs
 from reelframe.plans.catalog_queries import catalogue, stored_labels
 from reelframe.session import input_tag, work_dir
@@ -80,6 +80,30 @@ def catalog_layout(spark: SparkSession, base: str) -> DataFrame:
     return jobs.inventory(jobs.write_clustered(catalogue(spark, base), path))
 
 
+def refresh_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Write the stored labels brought up to date with the catalogue, and those of unknown movies to a quarantine."""
+    catalog = job_dir(spark, base, "refresh_labels", "catalog")
+    jobs.load_catalog(spark, tables.movie_raw(spark, base), catalog)
+    run = uuid.uuid4().hex
+    return jobs.refresh_labels(jobs.read_stored_catalog(spark, catalog), stored_labels(spark, base),
+                               job_dir(spark, base, "refresh_labels", f"labels-{run}"), job_dir(spark, base, "refresh_labels", f"orphans-{run}"))
+
+
+def movie_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write every movie's versions over all deliveries and return them."""
+    path = job_dir(spark, base, "movie_history", uuid.uuid4().hex)
+    return jobs.write_history(tables.movie_raw(spark, base), tables.catalog_csv(spark, base), path)
+
+
+def resolve_films(spark: SparkSession, base: str) -> DataFrame:
+    """Films that the loaded catalogue holds more than once."""
+    return films.resolve_films(jobs.load_catalog(spark, tables.movie_raw(spark, base), job_dir(spark, base, "resolve_films", "catalog")))
+
+
+def estimate_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return films.estimate_revenue(catalogue(spark, base))
+
+
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     return quality.duplicate_deliveries(tables.movie_raw(spark, base))
 

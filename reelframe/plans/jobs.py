@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelframe.operators.catalog import clean_records, conform, first_per_key
+from reelframe.operators.history import movie_history
 from reelframe.operators.labels import derive_labels
-from reelframe.schema import CELL_COLUMNS, LABEL_COLUMNS
+from reelframe.schema import CELL_COLUMNS, DERIVED_ATTRIBUTES, LABEL_COLUMNS
 from reelframe.sources import csv_text
 
 LINEAGE = ["source_file", "row_no"]
@@ -112,6 +113,37 @@ def read_stored_labels(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LABEL_COLUMNS)
 
 
+def refresh_labels(catalog: DataFrame, stored: DataFrame, path: str, orphans_path: str) -> DataFrame:
+    """Write ``stored`` brought up to date with ``catalog`` into the new folder ``path``; return it.
+
+    Every derived label of a movie with a key gets exactly one row: the stored one with the smallest id, or a new
+    one. Other rows of the derived attributes go, and so do all labels of keys that the catalogue lacks; the latter
+    are written to ``orphans_path``. Labels without a movie key stay. The input is not changed, so a run that
+    stopped is repeated into new folders.
+    """
+    keyed = F.col("movie_id").isNotNull()
+    derived = keyed & F.coalesce(F.col("key_name").isin(DERIVED_ATTRIBUTES), F.lit(False))
+    known = catalog.where(keyed).select(F.col("movie_id").cast("bigint").alias("movie_id"))
+    write_quarantine(stored.where(keyed).join(known, "movie_id", "left_anti").select(*LABEL_COLUMNS), orphans_path)
+    label = ["movie_id", "key_name", "key_value"]
+    held = stored.where(derived).groupBy(*label).agg(F.min(F.struct("id", "key_type", "created_at")).alias("held"))
+    current = derive_labels(catalog.where(keyed)).withColumn("movie_id", F.col("movie_id").cast("bigint")).join(held, label, "left")
+    new = F.struct((F.lit(_next_id(stored)) + F.monotonically_increasing_id()).alias("id"), F.lit("string").alias("key_type"),
+                   F.localtimestamp().alias("created_at"))
+    current = current.select(*label, F.coalesce("held", new).alias("row")).select("row.*", *label)
+    others = stored.where(keyed & ~derived).join(known, "movie_id", "left_semi")
+    refreshed = current.select(*LABEL_COLUMNS).union(others.select(*LABEL_COLUMNS)).union(stored.where(~keyed).select(*LABEL_COLUMNS))
+    refreshed.write.parquet(path)
+    return stored.sparkSession.read.schema(refreshed.schema).parquet(path)
+
+
+def write_history(raw: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Write every movie's versions over the delivered records and then the CSV files into the new folder ``path``."""
+    history = movie_history([clean_records(raw), clean_records(csv_text.parse_records(files))])
+    history.write.parquet(path)
+    return raw.sparkSession.read.schema(history.schema).parquet(path)
+
+
 def write_clustered(movies: DataFrame, path: str) -> DataFrame:
     """Write a catalogue copy into the new folder ``path``: a folder per year, files sorted by title.
 
