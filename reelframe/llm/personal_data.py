@@ -1,11 +1,14 @@
 """Personal data: strict rules, and boosted trees that judge looser candidates by format and context.
 
-Everything runs as DataFrame operations. The trees learn from a bounded sample of candidates, in which those that
-a strict rule confirms are the positive ones; a threshold calibrated on held-back candidates selects what is added.
+Everything runs as DataFrame operations. The trees learn from a bounded sample of candidates. Those that a strict
+rule confirms are positive, and so are the same phones and addresses rewritten in forms that the rules do not know,
+each in its own context. A threshold calibrated on held-back candidates selects what is added.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,10 +26,15 @@ STRICT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "address": r"(?<![^\s<(\[])[^\s@<(\[]{1,64}+(?:@|\x20?[\[(]at[\])]\x20?)[^\s@>)\]]{3,255}+",
+    "address": r"(?<![^\s<(\[])[^\s@<(\[]{1,64}+(?:@|\x20?[\[(](?i:at)[\])]\x20?)[^\s@>)\]]{2,254}[^\s@>)\].,;:!?\"']",
     "number": r"(?<![\w.+-])(?:\+|\()?[0-9][0-9().\x20/-]{5,40}[0-9](?!\w)",
 }
-FEATURES = ["chars", "digits", "dots", "hyphens", "spaces", "slashes", "plus", "bracket", "at", "cue"]
+FEATURES = ["chars", "digits", "dots", "hyphens", "spaces", "slashes", "plus", "bracket", "at", "cue", "domain", "dated", "last"]
+#: Examples that every corpus is given, so that kinds it never writes in the strict form are still taught. All are reserved for documentation.
+KNOWN = ["+1 (555) 010-9999", "+1 555-010-9999", "+44 20 7946 0958", "+49 30 23125 000", "jane.doe@example.org", "info@mail.example.com"]
+#: Forms that look loosely like phones or addresses and are neither.
+PLAIN = ["2020-01-02", "2020-01-02 10", "02.01.2020", "01/02/2020", "1990-1995", "2019 2020 2021", "1 000 000", "100000000", "1.234.567", "10.15.7-2",
+         "0-306-40615-2", "3/4-5/8 12", "3@each", "meet[at]noon", "https://example.org/@page/post.html"]
 
 
 def spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -34,7 +42,7 @@ def spans(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     text = F.col("text")
     found = [F.struct(F.lit(k).alias("kind"), F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias("value"),
                       F.split(text, p, -1).alias("gap")) for k, p in patterns.items()]
-    each = docs.where(text.rlike("[0-9@]|[\\[(]at[\\])]")).select("doc_id", F.inline(F.array(*found))).where(F.size("value") > 0)
+    each = docs.where(text.rlike("[0-9@]|[\\[(](?i:at)[\\])]")).select("doc_id", F.inline(F.array(*found))).where(F.size("value") > 0)
     each = each.select("doc_id", "kind", F.posexplode(F.arrays_zip("value", "gap")).alias("n", "x")).select(
         "doc_id", "kind", "n", F.col("x.value").alias("value"), F.char_length("x.gap").alias("gap"),
         F.right("x.gap", F.lit(24)).alias("before")).where("value IS NOT NULL").distinct()
@@ -68,32 +76,69 @@ def candidates(docs: DataFrame) -> DataFrame:
         "*", F.char_length("value").cast("double").alias("chars"), count("[0-9]").alias("digits"), count(r"\.").alias("dots"),
         count("-").alias("hyphens"), count(" ").alias("spaces"), count("/").alias("slashes"), count(r"^\+").alias("plus"),
         count(r"\(").alias("bracket"), count("@").alias("at"),
-        F.col("before").rlike(r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|ip|host|contact)\W*$").cast("double").alias("cue"))
+        F.col("before").rlike(r"(?i)(?:mail|phone|tel|call|fax|mobile|card|visa|ip|host|contact)\W*$").cast("double").alias("cue"),
+        F.col("value").rlike(r"(?i)(?:^[^/]+@|at[\])]\x20?)[\w-]+(?:\.[\w-]+)+$").cast("double").alias("domain"),
+        F.col("value").rlike(r"^(?:(?:1[89]|20)[0-9]{2}(?:[./\x20-][0-9]{1,2}){2}(?![0-9])|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:1[89]|20)?[0-9]{2}(?![0-9]))").cast("double").alias("dated"),
+        F.char_length(F.regexp_extract("value", "([0-9]*)[^0-9]*$", 1)).cast("double").alias("last"))
+
+
+def _shape(value: Column) -> Column:
+    """The form of a candidate: every digit as 9, and every name in an address as one a."""
+    return F.when(value.rlike("^[+(]?[0-9]") & ~value.rlike("[A-Za-z@]"), F.regexp_replace(value, "[0-9]", "9")).otherwise(
+        F.regexp_replace(F.lower(value), r"[^\s@()\[\]/.]+(?:\.[^\s@()\[\]/.]+)*", "a"))
+
+
+def rewritten(known: DataFrame) -> DataFrame:
+    """Candidates made from confirmed ones (``value, before``): the same in other forms with label 1, and plain numbers and words in their place with 0.
+
+    A phone loses its plus, its country code or its brackets, or gets 0 or 00 in front; an address gets a written at sign.
+    """
+    value = F.col("value")
+    ten = F.regexp_replace(F.regexp_replace(value, "[^0-9]", ""), "^.*([0-9]{3})([0-9]{3})([0-9]{4})$", "($1) $2-$3")
+    local = F.when(value.rlike(r"^\+[0-9]{1,3}[^0-9]"), F.regexp_replace(value, r"^\+[0-9]{1,3}[\x20.-]*", "")).otherwise(ten)
+    groups = F.regexp_replace(F.regexp_replace(local, "^[^0-9]+", ""), "[^0-9]+", "-")
+    phone = F.array(local, groups, F.translate(groups, "-", "."), F.translate(groups, "-", " "), F.concat(F.lit("0"), F.translate(groups, "-", " ")),
+                    F.regexp_replace(value, r"^\+", ""), F.regexp_replace(value, r"^\+", "00"),
+                    *(F.regexp_replace(F.regexp_replace(value, r"^\+", ""), "[^0-9]+", x) for x in ("-", " ")))
+    address = F.array(*(F.replace(value, F.lit("@"), F.lit(x)) for x in ("[at]", "(at)", " [at] ", " (at) ")))
+    other = F.when(value.startswith("+"), phone).when(value.contains("@"), address).otherwise(F.array().cast("array<string>"))
+    made = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("new"), F.lit(label).alias("label")))
+    texts = known.select("before", F.inline(F.concat(made(other, 1.0), made(F.array(*map(F.lit, PLAIN)), 0.0)))).distinct()
+    texts = stored(texts.select(F.xxhash64("before", "new").alias("doc_id"), F.concat("before", "new").alias("text"), "new", "label"), "rewritten")
+    return candidates(texts).join(texts.select("doc_id", "new", "label"), "doc_id").where("value = new").drop("new")
 
 
 def added_spans(docs: DataFrame, strict: DataFrame, sample_rows: int = 4000, precision: float = 0.99) -> DataFrame:
-    """Candidates that touch no strict span and that the trees accept. None without examples of both classes.
+    """Candidates that touch no strict span and that the trees accept.
 
-    At most ``sample_rows`` candidates train and calibrate the trees, the first by a hash of their place.
+    At most ``sample_rows`` candidates of the corpus train and calibrate the trees, the first by a hash of their place,
+    and a tenth of the confirmed ones are also rewritten. Candidates in the form of a rewritten one are not taken for
+    clean. Where the strict rules decide a form in full, as for four dotted numbers and the check digits of cards,
+    their verdict stands, and such candidates teach the trees nothing.
     """
     loose = candidates(docs).alias("c")
     touch = (F.col("c.doc_id") == F.col("s.doc_id")) & (F.col("c.start") < F.col("s.end")) & (F.col("s.start") < F.col("c.end"))
     rest = loose.join(strict.alias("s"), touch, "left_anti")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     pick = F.xxhash64("doc_id", "start")
-    yes = loose.join(strict.alias("s"), touch, "left_semi").orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(1.0))
-    no = rest.orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(0.0))
-    sample = stored(yes.union(no).withColumn("part", F.pmod(pick, F.lit(4))), "candidates")
-    kind = F.when(F.col("at") > 0, "email").when(F.col("digits") == 0, "email").when(
-        F.col("dots") == 3, "ip").when(F.col("digits") >= 13, "card").otherwise("phone")
-    out = rest.withColumn("kind", kind)
-    if sample.where("part > 0").select("label").distinct().count() < 2:
-        return out.where(F.lit(False)).select("doc_id", "kind", "start", "end")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(vector.transform(sample.where("part > 0")))
+    digits = F.regexp_replace("value", "[^0-9]", "")
+    card = (F.col("at") == 0) & (F.col("digits") >= 13) & ~F.col("value").rlike(r"^\(?(?:00|\+)")
+    settled = F.col("value").rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | F.when(card, ~_luhn(digits)).otherwise(False)
+    yes = stored(loose.join(strict.alias("s"), touch, "left_semi").where(~settled).orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(1.0)), "confirmed")
+    seeds = docs.sparkSession.createDataFrame([(v, b) for v in KNOWN for b in ("", "call ", "the ", "contact: ")], "value string, before string")
+    new = stored(rewritten(yes.where("value LIKE '+%' OR value LIKE '%@%'").orderBy(pick).limit(sample_rows // 20).select("value", "before").union(seeds)), "variants")
+    forms = new.where("label = 1").select(_shape(F.col("value")).alias("form")).distinct()
+    no = rest.withColumn("form", _shape(F.col("value"))).join(forms, "form", "left_anti").drop("form")
+    no = no.where(~settled).orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(0.0))
+    columns = [*FEATURES, "label", F.pmod(pick, F.lit(4)).alias("part")]
+    sample = stored(reduce(DataFrame.union, (d.select(columns) for d in (yes, no, new))), "candidates")
+    kind = F.when(F.col("c.kind") == "address", "email").when(card, "card").otherwise("phone")
+    out = rest.where(~settled).withColumn("kind", kind)
+    model = GBTClassifier(maxIter=8, maxDepth=5, stepSize=0.3, seed=7).fit(vector.transform(sample.where("part > 0")))
     score = vector_to_array("probability")[1]
-    held = model.transform(vector.transform(sample.where("part = 0"))).select(score.alias("p"), "label").orderBy(F.desc("p")).collect()
+    held = model.transform(vector.transform(sample.where("part = 0"))).select(score.alias("p"), "label").collect()
     cut, right = 1.1, 0
-    for n, r in enumerate(held, 1):
+    for n, r in enumerate(sorted(held, key=lambda r: (-r.p, r.label)), 1):
         right += r.label
         if right >= precision * n:
             cut = r.p

@@ -84,6 +84,19 @@ def test_personal_data_is_found_and_redacted(spark):
         1: (1, "é <email>, 10.0.0.256, <ip>, <card>, 4111111111111112, <phone>."), 2: (2, "clean 2020-01-02, 3.5 and 17")}
 
 
+@pytest.mark.parametrize("among_others", [False, True])
+def test_personal_data_in_other_forms_is_redacted(spark, sf001, among_others):
+    # Made-up phones and addresses, in reserved ranges; only the first text has the strict forms.
+    texts = {"ring +1 (555) 010-1234 or a.b@example.org": "ring <phone> or <email>", "ring (555) 010-9999, please": "ring <phone>, please",
+             "or 555-010-9999.": "or <phone>.", "or 1 555 010 9999": "or <phone>", "from 020 7946 0958": "from <phone>", "write to jane[at]example.org.": "write to <email>.",
+             "or jane (at) example.org": "or <email>"}
+    plain = ["on 2021-03-04 at noon", "1990-1995", "10.0.0.256", "card 4111111111111112", "see you[at]noon", "version 1.22.333"]
+    docs = spark.createDataFrame([(i - 100, t) for i, t in enumerate([*texts, *plain])], "doc_id bigint, text string")
+    if among_others:
+        docs = docs.union(spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text"))
+    assert [r.text for r in personal_data.redact(docs).where("doc_id < 0").orderBy("doc_id").collect()] == [*texts.values(), *plain]
+
+
 def test_benchmark_items_are_found_in_long_texts_only_where_they_are(spark):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(3000)] + ["the", "of"] * 300
