@@ -16,7 +16,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|$)|<!\[CDATA\[.*?\]\]>"
+TOKEN = re.compile(r"<!--.*?(?:-->|$)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^'\">])*?/>"
+                   r"|<(script|style|noscript|template|textarea|svg|iframe)(?=[\s/>]).*?(?:</\1\s*>|$)|<!\[CDATA\[.*?\]\]>"
                    r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|$)", re.S | re.I)
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th "

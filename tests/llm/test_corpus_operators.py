@@ -135,6 +135,15 @@ def test_main_text_leaves_the_frame_of_the_page():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+STORY = "<p>First, a long line of the story, which goes on.</p><p>Second, another line of it, which ends here.</p>"
+STORY_TEXT = "First, a long line of the story, which goes on.\nSecond, another line of it, which ends here."
+
+
+@pytest.mark.parametrize("icon", ["<svg-icon></svg-icon>", "<svg class='a' />", "<svg/>", "<svg><title>x</title></svg>"])
+def test_main_text_goes_on_after_icons(icon):
+    assert html.main_text(f"<body><article>{icon}{STORY}</article>") == STORY_TEXT
+
+
 def test_rebalancing_moves_few_slots():
     sizes = {i: 100 + i % 7 for i in range(400)}
     old = sharding.assign(sizes, 8)
