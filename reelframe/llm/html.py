@@ -2,7 +2,8 @@
 
 The text nodes of a page are grouped by their path of block tags from the root. Each path's text length and
 punctuation per node are smoothed over neighbouring blocks and fused into one score; paths over a share of the
-page's best score are content. Paths through navigation, forms, adverts and the like never are.
+page's best score are content. Paths through navigation, adverts and the like are not, unless a form or an element that
+only its class or id marks as such holds the story.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import html as entities
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,7 +24,7 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th "
              "thead title tr ul button label".split())
 VOID = {"hr"}
-BOILERPLATE = set("nav footer aside form head title button select option menu dialog label".split())
+BOILERPLATE = set("nav footer aside head title button select option menu dialog label".split())
 LABEL = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|menu|modal|nav\w*|newsletter|"
                    r"notices?|pager|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -33,17 +34,23 @@ ASIDES = {"comment", "comments", "reply", "related", "promo", "ad", "ads", "spon
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """The page's blocks of text in order, each with its path and whether the path is boilerplate."""
-    out, path, text, at = [], [], [], 0
+def blocks(page: str) -> list[tuple[tuple[str, ...], float, int, str]]:
+    """The page's blocks of text in order: path, weight, number of the outermost article or main element (0: none), text.
+
+    The weight is 0 for boilerplate. Forms, and elements that only a class or id marks, are boilerplate too, but not
+    around the page's longest article or main element; where one holds most of the text, that weighs little instead,
+    and its name in the path ends in a question mark.
+    """
+    out, path, text, at, opened = [], [], [], 0, 0
 
     def flush() -> None:
         joined = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if joined:
-            names = tuple(n for n, _ in path)
-            noise = any(x for _, x in path) or ("header" in names and not {"article", "main"} & set(names[:names.index("header")]))
-            out.append((names, noise, joined))
+            names = tuple(n for n, *_ in path)
+            never = any(x == "never" for _, x, _ in path) or ("header" in names and not {"article", "main"} & set(names[:names.index("header")]))
+            if not never:
+                out.append((names, [(i, x == "doubtful") for _, x, i in path], joined))
 
     for m in TOKEN.finditer(page):
         text.append(page[at:m.start()])
@@ -55,7 +62,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             continue
         flush()
         if m[2]:
-            if any(n == name for n, _ in path):
+            if any(n == name for n, *_ in path):
                 while path.pop()[0] != name:
                     pass
             continue
@@ -65,11 +72,28 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             path.pop()
         if name not in VOID:
             labels = " ".join(a or b or c for a, b, c in LABEL.findall(m[4] or "")) if m[4] else ""
-            path.append((name, name in BOILERPLATE or bool(labels and name not in ("html", "body", "main") and (
-                ASIDES & set(labels.lower().split()) if name == "article" else NOISE.search(labels)))))
+            doubtful = name == "form" or bool(labels and name not in ("html", "body", "main") and name != "article" and NOISE.search(labels))
+            opened += 1
+            path.append((name, "never" if name in BOILERPLATE or (name == "article" and ASIDES & set(labels.lower().split()))
+                         else "doubtful" if doubtful else "", opened))
     text.append(page[at:])
     flush()
-    return out
+    held: Counter[int] = Counter()
+    stories: dict[int, set[int]] = {}
+    for names, elements, t in out:
+        for n, (i, _) in enumerate(elements):
+            held[i] += len(t)
+            if names[n] in ("article", "main") and i not in stories:
+                stories[i] = {j for j, _ in elements[:n]}
+    around = stories[max(stories, key=lambda i: held[i])] if stories else set()
+    most = sum(len(t) for *_, t in out) / 2
+    weighed = []
+    for names, elements, t in out:
+        doubts = [held[i] >= most for i, doubtful in elements if doubtful and i not in around]
+        story = next((i for n, (i, _) in zip(names, elements) if n in ("article", "main")), 0)
+        names = tuple(f"{n}?" if doubtful and i not in around else n for n, (i, doubtful) in zip(names, elements))
+        weighed.append((names, 0.0 if not all(doubts) else 0.01 if doubts else 1.0, story, t))
+    return weighed
 
 
 def main_text(page: str | None, share: float = 0.1) -> str:
@@ -78,9 +102,12 @@ def main_text(page: str | None, share: float = 0.1) -> str:
     Paths over ``share`` of the best score are content, and so is what lies beside them in their common element,
     such as headings. An ``article`` or ``main`` element counts far more than what lies outside of it.
     """
-    found = [(p, t) for p, noise, t in blocks(page or "") if not noise]
-    if not found:
+    kept = [b for b in blocks(page or "") if b[1]]
+    if not kept:
         return ""
+    found, weight = [(p, t) for p, _, _, t in kept], {}
+    for p, w, _, _ in kept:
+        weight[p] = w
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     for p, t in found:
         for i, x in enumerate((1, len(t), 1 + len(re.findall(r"[.,;:!?。、，]", t)))):
@@ -90,7 +117,7 @@ def main_text(page: str | None, share: float = 0.1) -> str:
     fused: dict[tuple[str, ...], float] = defaultdict(float)
     for i, (p, _) in enumerate(found):
         near = raw[max(0, i - 1):i + 2]
-        fused[p] = max(fused[p], (ratio[p] * sum(near) / len(near)) ** 0.5 * (1 if {"article", "main"} & set(p) else 1e-6))
+        fused[p] = max(fused[p], (ratio[p] * sum(near) / len(near)) ** 0.5 * weight[p] * (1 if {"article", "main"} & set(p) else 1e-6))
     limit = share * max(fused.values())
     chosen = [p for p, score in fused.items() if score >= limit]
     common = os.path.commonprefix([p[:-1] for p in chosen])

@@ -139,6 +139,16 @@ STORY = "<p>First, a long line of the story, which goes on.</p><p>Second, anothe
 STORY_TEXT = "First, a long line of the story, which goes on.\nSecond, another line of it, which ends here."
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content-sidebar-wrap'><main>{STORY}</main><div class=sidebar><p>Links, links.</div></div>",
+    f"<body><form><div>{STORY}</div><div class=sidebar><p>Links, links.</p></div></form>",
+    f"<body><form><article>{STORY}</article><div class=related><article><p>Other, short.</article></div></form>",
+    f"<body><article>{STORY}</article><div id=comments>{'<article><p>I disagree, strongly.</p></article>' * 9}</div>",
+    f"<body><div>{STORY}</div><div id=comments>{'<p>I disagree, strongly.</p>' * 9}</div>"])
+def test_main_text_in_a_doubtful_wrapper(page):
+    assert html.main_text(page) == STORY_TEXT
+
+
 @pytest.mark.parametrize("icon", ["<svg-icon></svg-icon>", "<svg class='a' />", "<svg/>", "<svg><title>x</title></svg>"])
 def test_main_text_goes_on_after_icons(icon):
     assert html.main_text(f"<body><article>{icon}{STORY}</article>") == STORY_TEXT
