@@ -100,14 +100,18 @@ def main_text(page: str | None, share: float = 0.1) -> str:
     """The content blocks of a page, one a line; empty for a null page or one without content.
 
     Paths over ``share`` of the best score are content, and so is what lies beside them in their common element,
-    such as headings. An ``article`` or ``main`` element counts far more than what lies outside of it.
+    such as headings. Text in ``article`` and ``main`` elements counts far more than other text, unless some other
+    element's text is longer than each of theirs, as in a story followed by teasers.
     """
     kept = [b for b in blocks(page or "") if b[1]]
     if not kept:
         return ""
     found, weight = [(p, t) for p, _, _, t in kept], {}
-    for p, w, _, _ in kept:
+    inside, outside = Counter(), Counter()
+    for p, w, story, t in kept:
         weight[p] = w
+        (inside if story else outside)[story or p[:-1]] += len(t) * w
+    other = 1e-6 if inside and max(inside.values()) >= max(outside.values(), default=0) else 1
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     for p, t in found:
         for i, x in enumerate((1, len(t), 1 + len(re.findall(r"[.,;:!?。、，]", t)))):
@@ -117,7 +121,7 @@ def main_text(page: str | None, share: float = 0.1) -> str:
     fused: dict[tuple[str, ...], float] = defaultdict(float)
     for i, (p, _) in enumerate(found):
         near = raw[max(0, i - 1):i + 2]
-        fused[p] = max(fused[p], (ratio[p] * sum(near) / len(near)) ** 0.5 * weight[p] * (1 if {"article", "main"} & set(p) else 1e-6))
+        fused[p] = max(fused[p], (ratio[p] * sum(near) / len(near)) ** 0.5 * weight[p] * (1 if {"article", "main"} & set(p) else other))
     limit = share * max(fused.values())
     chosen = [p for p, score in fused.items() if score >= limit]
     common = os.path.commonprefix([p[:-1] for p in chosen])

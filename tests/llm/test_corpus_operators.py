@@ -149,6 +149,11 @@ def test_main_text_in_a_doubtful_wrapper(page):
     assert html.main_text(page) == STORY_TEXT
 
 
+def test_main_text_outside_of_short_articles():
+    page = f"<body><div>{STORY}</div><section><article class=card><p>Read on</p></article><article class=card><p>And more</p></article></section>"
+    assert html.main_text(page).startswith(STORY_TEXT)
+
+
 @pytest.mark.parametrize("icon", ["<svg-icon></svg-icon>", "<svg class='a' />", "<svg/>", "<svg><title>x</title></svg>"])
 def test_main_text_goes_on_after_icons(icon):
     assert html.main_text(f"<body><article>{icon}{STORY}</article>") == STORY_TEXT
