@@ -11,29 +11,41 @@ from pyspark.sql import functions as F
 
 from reelframe.llm.common import documents
 
+#: SPDX licence values, in lower case.
+SPDX = {
+    "Apache-2.0": r"apache-2\.0", "MIT": "mit", "ISC": "isc", "BSD-3-Clause": "bsd-3-clause", "BSD-2-Clause": "bsd-2-clause",
+    "GPL-3.0": r"gpl-3\.0(?:-only|-or-later|\+)?", "GPL-2.0": r"gpl-2\.0(?:-only|-or-later|\+)?",
+    "LGPL": r"lgpl-[23]\.[01](?:-only|-or-later|\+)?", "AGPL": r"agpl-[13]\.0(?:-only|-or-later|\+)?", "MPL-2.0": r"mpl-2\.0",
+    "CC-BY-NC-4.0": r"cc-by-nc-4\.0", "CC-BY-SA-4.0": r"cc-by-sa-4\.0", "CC-BY-4.0": r"cc-by-4\.0",
+}
+#: A tag with an expression of values, up to one of them, and what may not follow that value.
+TAG, TAG_END = r"spdx-license-identifier: ?\(*(?:[a-z0-9.+-]+\)* (?:or|and|with) \(*)*", r"(?![a-z0-9+-]|\.[a-z0-9])"
+#: A statement up to the name of its licence, after other names if there are several.
+UNDER = (r".*\b(?:released|licensed|distributed|available|published|provided|covered)(?: \w+)? under"
+         r"(?: (?:the|an?|either|both|of|terms|conditions|and|or|apache|mit|bsd|gpl|license,?|version|2\.0,?))*? ")
+GPL = r".*\b(?:gnu general public license|gpl)(?: \((?:gnu )?gpl\))?[ ,-]*(?:version |v\.? ?)?"
 #: Sentence identifier: pattern over normalised sentences (lower case, words and version numbers only).
 SENTENCES = {
-    "apache2": r"licensed under the apache license,? version 2\.0.*",
+    "apache2": UNDER + r"apache(?: software)? license,? ?(?:version |v\.? ?)?2(?:\.0)?\b.*|apache license,? version 2\.0, january 2004.*",
     "apache2-url": r".*apache\.org/licenses/license-2\.0.*",
-    "mit-name": r"(?:released|licensed|distributed|available) under the (?:terms of the )?mit license|(?:the )?mit license",
-    "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
-    "mit-notice": r"the above copyright notice and this permission notice shall be included in all.*copies.*",
-    "isc-grant": r"permission to use, copy, modify, and/?(?:or)? ?distribute this software for any purpose with or without fee is hereby granted.*",
-    "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted.*",
+    "mit-name": UNDER + r"mit(?: licen[sc]e)?(?![\w-]).*|(?:the )?mit license(?: \(mit\))?|licen[sc]e: (?:the )?mit(?: license)?",
+    "mit-grant": r".*permission is hereby granted, free of charge, to any person obtaining a copy of this software.*",
+    "mit-notice": r".*the above copyright notice and this permission notice shall be included in all.*copies.*",
+    "isc-grant": r".*permission to use, copy, modify, and/?(?:or)? ?distribute this software for any purpose with or without fee is hereby granted.*",
+    "bsd-grant": r".*redistribution and use in source and binary forms, with or without modification, are permitted.*",
     "bsd-source": r".*redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r".*redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-names": r".*neither the name of.*may be used to endorse or promote products.*",
-    "gpl3": r".*gnu general public license,? (?:version 3|v3).*",
-    "gpl2": r".*gnu general public license,? (?:version 2|v2).*",
-    "gpl-free": r"this program is free software.*gnu general public license.*",
-    "gpl-version": r".*either version ([23]) of the license, or.*any later version.*",
+    "gpl3": GPL + r"3\b.*|.*gnu general public license.*\bversion 3 of the license.*|.*version 3 (?:or later )?of the gnu general public license.*",
+    "gpl2": GPL + r"2\b.*|.*gnu general public license.*\bversion 2 of the license.*|.*version 2 (?:or later )?of the gnu general public license.*",
     "lgpl": r".*gnu lesser general public license.*",
     "agpl": r".*gnu affero general public license.*",
     "mpl2": r".*mozilla public license,? (?:version |v\. ?)?2\.0.*",
     "cc-by-nc": r".*licensed under (?:a )?(?:cc by-nc|creative commons attribution-noncommercial) 4\.0.*",
     "cc-by-sa": r".*licensed under (?:a )?(?:cc by-sa|creative commons attribution-sharealike) 4\.0.*",
     "cc-by": r".*licensed under (?:a )?(?:cc by|creative commons attribution) 4\.0.*",
-    "spdx": r".*spdx-license-identifier: ?\S+.*",
+    **{f"spdx-{k.lower()}": f".*{TAG}{v}{TAG_END}.*" for k, v in SPDX.items()},
+    "spdx": f".*(?!{TAG}(?:{'|'.join(SPDX.values())}){TAG_END})spdx-license-identifier: ?\\S+.*",
 }
 #: Licence: sentence identifiers that follow one another, others between them allowed. All matching rules count.
 RULES = {
@@ -42,7 +54,7 @@ RULES = {
     "ISC": [["isc-grant"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
-    "GPL-3.0": [["gpl3"], ["gpl-free", "gpl-version"]],
+    "GPL-3.0": [["gpl3"]],
     "GPL-2.0": [["gpl2"]],
     "LGPL": [["lgpl"]],
     "AGPL": [["agpl"]],
@@ -52,18 +64,20 @@ RULES = {
     "CC-BY-4.0": [["cc-by"]],
     "SPDX": [["spdx"]],
 }
+for _name in SPDX:
+    RULES[_name].append([f"spdx-{_name.lower()}"])
 ANCHOR = r"(?i)licen[sc]e|permission|redistribution"
 
 
 def _identifiers(parts: Column) -> Column:
+    """The identifiers of all sentences in order; a sentence that names several licences has several."""
+    def normal(s: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(F.lower(s), r"[\s*#\"'`\[\]]+", " "), r"^[^a-z0-9]+|[.;:/> -]+$", "")
+
     def named(s: Column) -> Column:
-        s = F.regexp_replace(F.trim(F.regexp_replace(F.lower(s), r"[\s*#\"'`]+", " ")), r"[.;: ]+$", "")
-        out = F.lit(None).cast("string")
-        for name, pattern in reversed(SENTENCES.items()):
-            out = F.when(s.rlike(f"^(?:{pattern})$"), name).otherwise(out)
-        return out
+        return F.array_compact(F.array(*(F.when(s.rlike(f"^(?:{pattern})$"), name) for name, pattern in SENTENCES.items())))
     likely = F.filter(parts, lambda s: s.rlike(ANCHOR + "|warrant|endorse"))
-    return F.filter(F.transform(likely, named), lambda x: x.isNotNull())
+    return F.flatten(F.transform(F.transform(likely, normal), named))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -73,7 +87,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     three BSD clauses is not also a two-clause one.
     """
     lines = F.split("text", r"(?<=[.;!?])\s+|\n")
-    sentences = F.split(F.regexp_replace(F.regexp_replace("text", r"\n[ \t]*\n", ". \u0001"), r"\s*\n[\s*#/]*", " "), "(?<=[.;!?])\\s+|\u0001")
+    marks = r"[\s*#/;%!-]*"  # of comments; a line of nothing else parts paragraphs
+    joined = F.regexp_replace(F.regexp_replace("text", r"\n[ \t\r*#/;%!-]*(?=\n)", ". \u0001"), rf"\s*\n{marks}", " ")
+    sentences = F.split(joined, "(?<=[.!?])\\s+|\u0001")
     likely = F.col("text").rlike(ANCHOR)
     empty = F.array().cast("array<string>")
     rows = docs.select("doc_id", F.when(likely, _identifiers(lines)).otherwise(empty).alias("by_line"),

@@ -128,6 +128,35 @@ def test_licence_texts_and_notices(spark):
     assert got[1].sentences[-2:] == ["mit-grant", "mit-notice"]
 
 
+GPL_HEADER = """This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+
+
+def test_standard_licence_headers(spark):
+    gpl2, gpl3 = GPL_HEADER.format(";", ";", 2), GPL_HEADER.format(":", ",", 3)
+    lgpl = gpl2.replace("General", "Lesser General").replace("version 2", "version 2.1")
+    commented = lambda text, mark: "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+    cases = [(gpl2, ["GPL-2.0"]), (gpl3, ["GPL-3.0"]), (lgpl, ["LGPL"]), *((commented(t, m), [k]) for m in ("#", "//", " *", "--", ";;")
+                                                                         for t, k in ((gpl2, "GPL-2.0"), (gpl3, "GPL-3.0"))),
+             ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file.", ["MIT"]),
+             ("This project is licensed under the [MIT\nLicense](LICENSE).", ["MIT"]), ("A library.\nLicense: MIT\n", ["MIT"]),
+             ("# This file is licensed under the Apache License,\n# Version 2.0 (the \"License\");\n# you may not use it otherwise.", ["Apache-2.0"]),
+             ("Licensed under either of the Apache License, Version 2.0 or the MIT license at your option.", ["Apache-2.0", "MIT"]),
+             ("// SPDX-License-Identifier: MIT\n// Copyright ISC", ["MIT"]), ("/* SPDX-License-Identifier: GPL-2.0-only */", ["GPL-2.0"]),
+             ("# SPDX-License-Identifier: (Apache-2.0 OR MIT)\nx = 1", ["Apache-2.0", "MIT"]), ("# SPDX-License-Identifier: Zlib", ["SPDX"]),
+             ("# SPDX-License-Identifier: MIT-0", ["SPDX"]), ("He was given a license to work with the MIT Press.", [])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = by_id(licenses.scan_licenses(docs))
+    assert [(t, got[i].licenses) for i, (t, _) in enumerate(cases)] == cases
+
+
 def test_main_text_leaves_the_frame_of_the_page():
     page = ("<body><nav><a>Home</a></nav><div class='sidebar'>Links, links.</div><article><h1>A &amp; B</h1><p>First,\n  line.<br>More."
             "<p>Second.</article><div id=comments><p>I disagree, strongly.</p></div><footer>c</footer>")
