@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,21 @@ def load_tokenizer(vocabulary: str):
         return f.read()
 
 
+@lru_cache(maxsize=2)
+def tokenizer_of(definition: str):
+    """The tokenizer of a worker, kept for its later tasks: each new one would take memory that is never given back.
+
+    It uses one thread, since Spark runs a task on every core.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def ragged_take(values: pa.Array, offsets: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The value lists of ``rows``, one after another, and the offsets of the result."""
     sizes = offsets[rows + 1] - offsets[rows]
@@ -39,10 +55,11 @@ def ragged_take(values: pa.Array, offsets: np.ndarray, rows: np.ndarray) -> tupl
     return values.take(pa.array(index)), ends
 
 
-def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", keep_text: bool = True) -> DataFrame:
     """``docs`` with the token ids of the whole ``text`` in ``ids`` (an existing ``ids`` column is replaced).
 
     A null or empty text has no ids. Texts that hold a special token's string go to the tokenizer as one word.
+    Without ``keep_text`` the text leaves the result and is not sent along.
     """
     from tokenizers import Tokenizer
 
@@ -54,14 +71,12 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
         special = special | F.contains(value, F.lit(s))
     words = F.when(special, F.array(value)).otherwise(F.regexp_extract_all(value, F.lit(WORDS), F.lit(0)))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    kept = docs.drop(ids)
-    schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))])
+    others = [c for c in docs.columns if c != ids and (keep_text or c != text)]
+    schema = T.StructType([*(docs.schema[c] for c in others), T.StructField(ids, T.ArrayType(T.IntegerType()))])
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = tokenizer_of(shared.value)
         for batch in batches:
             lists = batch.column(batch.num_columns - 1)
             table = lists.flatten().dictionary_encode()
@@ -80,7 +95,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
                 out = pa.ListArray.from_arrays(pa.array(ends[own - own[0]].astype(np.int32)), found)
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, len(out)) for c in batch.columns[:-1]), out], names=names)
 
-    return kept.select("*", words.alias("words of the text")).mapInArrow(run, schema)
+    return docs.select(*(F.col(f"`{c}`") for c in others), words.alias("words of the text")).mapInArrow(run, schema)
 
 
 def pieces(definition: str) -> list[bytes]:
@@ -102,30 +117,19 @@ def pieces(definition: str) -> list[bytes]:
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the text that ``ids`` stand for. Null or no ids give an empty text.
 
-    The join from id to piece runs in each task, against the vocabulary, whose size the tokenizer fixes.
+    Each id is looked up among the vocabulary's pieces, whose number the tokenizer fixes, without leaving Spark.
+    Bytes that form no character become replacement characters; an id that the vocabulary lacks adds nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(pieces(load_tokenizer(vocabulary)))
-    kept = docs.drop(text)
-    schema = T.StructType([*kept.schema.fields, T.StructField(text, T.StringType())])
-    at, names = kept.columns.index(ids), schema.names
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(shared.value, pa.binary())
-        for batch in batches:
-            lists = batch.column(at)
-            cuts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
-            found = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), table.take(lists.flatten()))
-            joined = pc.binary_join(found, b"").to_pylist()
-            out = pa.array([x.decode("utf-8", "replace") for x in joined], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, out], names=names)
-
-    return kept.mapInArrow(run, schema)
+    table = F.split(F.lit(",".join(p.hex() for p in pieces(load_tokenizer(vocabulary)))), ",")
+    found = F.array_join(F.transform(F.col(f"`{ids}`"), lambda i: F.get(table, i)), "")
+    decoded = F.make_valid_utf8(F.unhex(found).cast("string"))
+    return docs.drop(text).withColumn(text, F.coalesce(decoded, F.lit("")))
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: how many tokens it has, and digests of its ids and of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    ids = encode(documents(spark, base_dir).select("doc_id", "text"), vocabulary).drop("text")
+    ids = encode(documents(spark, base_dir).select("doc_id", "text"), vocabulary, keep_text=False)
     return decode(ids, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
