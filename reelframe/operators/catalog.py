@@ -8,6 +8,8 @@ record without a key is a movie of its own: its position takes the place of the
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,29 @@ from reelframe.schema import CATALOG_COLUMNS, CATALOG_TYPES, CELL_COLUMNS
 ORDER_COLUMNS = ["source_file", "row_no"]
 
 
-def _cell(columns: set[str], name: str) -> Column:
+def _cell(columns: frozenset[str], name: str) -> Column:
     if name in columns:
         return F.col(name).cast("string")
     return F.lit(None).cast("string")
 
 
+@lru_cache(maxsize=16)
+def _cleaning(application: str, columns: frozenset[str]) -> tuple[list[Column], list[Column]]:
+    """The two projections of :func:`clean_records`. They depend on column names only, and making them takes longer than using them.
+
+    Expressions live in the JVM of one Spark application, so each application has its own.
+    """
+    tokens = missing_tokens()
+    return ([blank_to_null(_cell(columns, c), tokens).alias(c) for c in CELL_COLUMNS], [clean_value(c, F.col(c)) for c in CELL_COLUMNS])
+
+
 def clean_records(raw: DataFrame) -> DataFrame:
     """Typed catalogue values of every delivered record, with its ``source_file`` and ``row_no``.
 
     Columns the delivery lacks are NULL (flags false), unknown columns are dropped.
     """
-    columns, tokens = set(raw.columns), missing_tokens()
-    present = raw.select(*ORDER_COLUMNS, *[blank_to_null(_cell(columns, c), tokens).alias(c) for c in CELL_COLUMNS])
-    return present.select(*ORDER_COLUMNS, *[clean_value(c, F.col(c)) for c in CELL_COLUMNS])
+    present, typed = _cleaning(raw.sparkSession.sparkContext.applicationId, frozenset(raw.columns))
+    return raw.select(*ORDER_COLUMNS, *present).select(*ORDER_COLUMNS, *typed)
 
 
 def first_per_key(records: DataFrame, key: str = "movie_id", order: list[str] = ORDER_COLUMNS) -> DataFrame:

@@ -253,3 +253,29 @@ def winner_tally(pairs: DataFrame) -> DataFrame:
         "comparisons", "kv_wins", trad.alias("traditional_wins"), "kv_share_pct", "traditional_share_pct",
         F.when(F.col("kv_wins") > trad, F.lit(KV)).when(F.col("kv_wins") < trad, F.lit(TRADITIONAL))
         .otherwise(F.lit("tie")).alias("verdict"))
+
+
+def summary_report(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The whole run log and all comparisons as one nested record, to be kept as a JSON document.
+
+    ``summary`` has the number of runs, their total and mean time and the whole records of the fastest and the slowest
+    run. ``category_analysis`` maps each category to its mean and deviation. ``comparison_results`` has an entry for
+    each compared query name: mean times and rows of both approaches, wins, and the mean improvement by the winner. A
+    name that was compared once has the figures of that pair. Without runs or pairs the parts are empty or NULL.
+    """
+    timed = timed_runs(runs)
+    extremes = run_extremes(runs)
+    record = F.struct("log_file", "line_no", "category", "test_name", "execution_time", "row_count", "timestamp")
+    totals = timed.agg(F.count(F.lit(1)).alias("total_tests"), F.sum("execution_time").alias("total_time"), F.avg("execution_time").alias("average_time"))
+    of = lambda which: extremes.where(F.col("which") == which).select(record).scalar()
+    summary = totals.select(F.struct("*", of("fastest").alias("fastest_test"), of("slowest").alias("slowest_test")))
+    figures = category_stats(runs).select(F.struct("category", F.struct("runs", "mean_time", "std_time")).alias("entry"))
+    categories = figures.agg(F.map_from_entries(F.sort_array(F.collect_list("entry"))))
+    wins = lambda name: F.count_if(F.col("winner") == name)
+    compared = compare_runs(pairs).groupBy("test_name").agg(
+        F.count(F.lit(1)).alias("comparisons"), *[F.avg(c).alias(c) for c in ("kv_time", "traditional_time", "kv_rows", "traditional_rows")],
+        wins(KV).alias("kv_wins"), wins(TRADITIONAL).alias("traditional_wins"), F.avg("improvement").alias("improvement"))
+    results = compared.agg(F.sort_array(F.collect_list(F.struct("*"))))
+    return runs.sparkSession.range(1).select(
+        summary.scalar().alias("summary"), categories.scalar().alias("category_analysis"), results.scalar().alias("comparison_results"),
+        F.localtimestamp().cast("timestamp_ntz").alias("timestamp"))

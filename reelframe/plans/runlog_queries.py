@@ -62,6 +62,12 @@ def export_run_log(spark: SparkSession, base: str) -> DataFrame:
     return run_log_json.read(spark, path)
 
 
+def summary_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the report on all runs and comparisons as a JSON document into a new folder and return it as read back."""
+    report = RL.summary_report(_runs(spark, base), tables.run_pairs(spark, base))
+    return run_log_json.write_report(report, work_dir(spark, "summary-report", uuid.uuid4().hex))
+
+
 def run_positions(spark: SparkSession, base: str) -> DataFrame:
     return RL.run_positions(_runs(spark, base)).select("log_file", "line_no", "category", "test_name", "position")
 

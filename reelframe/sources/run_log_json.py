@@ -1,4 +1,4 @@
-"""Run logs as JSON files for other tools: one object per record, times as ISO 8601 text with microseconds."""
+"""Run logs and reports on them as JSON files for other tools: an object per record, times as ISO 8601 text with microseconds."""
 
 from __future__ import annotations
 
@@ -18,3 +18,9 @@ def write(runs: DataFrame, path: str) -> None:
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The records in ``path``; a malformed one is an error."""
     return spark.read.schema(SCHEMA).options(mode="FAILFAST", **TIMES).json(path)
+
+
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Write a report's nested records into the new folder ``path`` with all members, and return them as read back."""
+    report.write.options(ignoreNullFields="false", **TIMES).json(path)
+    return report.sparkSession.read.schema(report.schema).options(mode="FAILFAST", **TIMES).json(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from reelframe.operators import runlog as RL
+from reelframe.sources import run_log_json
 
 SCHEMA = ("log_file string, line_no bigint, category string, test_name string, execution_time double, "
           "row_count bigint, timestamp timestamp_ntz")
@@ -63,3 +64,27 @@ def test_box_plot_fences_and_trend(spark):
     flat = runs(spark, [("a", i, "c", "q", float(i), 7) for i in range(3)])
     trend = RL.time_vs_rows_trend(flat).first()
     assert trend.points == 3 and trend.slope is None and trend.intercept is None
+
+
+PAIRS = ("log_file string, test_name string, kv_time double, traditional_time double, kv_rows bigint, "
+         "traditional_rows bigint, compared_at timestamp_ntz")
+
+
+def test_summary_report_reads_back_from_json(spark, scratch):
+    df = runs(spark, [("a", 0, "x", "q1", 0.25, 10), ("a", 0, "x", "q1", 0.25, 10), ("a", 1, "x", "q2", 0.75, None),
+                      ("b", 0, "y", "q3", 0.5, 3), ("b", 1, "y", "q4", None, None), ("b", 2, None, "q5", 1.5, 0)])
+    pairs = spark.createDataFrame([("l", "p", 0.5, 1.0, 2, 4, T0), ("l", "p", 3.0, 1.5, 4, 4, T0), ("l", "o", 0.25, 1.0, 7, 8, T0),
+                                   ("l", "o", 0.25, 1.0, 7, 8, T0), ("l", "n", None, 1.0, None, 8, T0)], PAIRS)
+    r = run_log_json.write_report(RL.summary_report(df, pairs), f"{scratch}/report").first()
+    assert (r.summary.total_tests, r.summary.total_time, r.summary.average_time) == (4, 3.0, 0.75)
+    assert tuple(r.summary.fastest_test)[:6] == ("a", 0, "x", "q1", 0.25, 10)
+    assert (r.summary.slowest_test.test_name, r.summary.slowest_test.category) == ("q5", None)
+    assert {k: (v.runs, v.mean_time, v.std_time) for k, v in r.category_analysis.items()} == {"x": (2, 0.5, 0.3536), "y": (1, 0.5, None)}
+    assert [tuple(x) for x in r.comparison_results] == [
+        ("n", 1, None, 1.0, None, 8.0, 0, 0, None), ("o", 1, 0.25, 1.0, 7.0, 8.0, 1, 0, 75.0), ("p", 2, 1.75, 1.25, 3.0, 4.0, 1, 1, 50.0)]
+
+
+def test_summary_report_of_empty_logs(spark):
+    r = RL.summary_report(runs(spark, []), spark.createDataFrame([], PAIRS)).first()
+    assert (r.summary.total_tests, r.summary.total_time, r.summary.fastest_test) == (0, None, None)
+    assert r.category_analysis == {} and r.comparison_results == []
