@@ -15,7 +15,7 @@ from reelframe.operators.catalog import clean_records, conform, first_per_key
 from reelframe.operators.history import movie_history
 from reelframe.operators.labels import derive_labels
 from reelframe.schema import CELL_COLUMNS, DERIVED_ATTRIBUTES, LABEL_COLUMNS
-from reelframe.sources import csv_text
+from reelframe.sources import csv_blocks, csv_text
 
 LINEAGE = ["source_file", "row_no"]
 LABEL_TYPES = "id bigint, movie_id int, key_name string, key_value string, key_type string, created_at timestamp_ntz"
@@ -82,8 +82,8 @@ def import_catalog_files(spark: SparkSession, files: DataFrame, path: str) -> Da
 
 
 def import_csv_folder(spark: SparkSession, folder: str, path: str, labels_path: str) -> DataFrame:
-    """Import every CSV file in ``folder``, derive the catalogue's labels, and return the catalogue."""
-    import_catalog_files(spark, csv_text.read_folder(spark, folder), path)
+    """Import every CSV file in ``folder``, of any size, derive the catalogue's labels, and return the catalogue."""
+    merge_records(spark, clean_records(csv_blocks.read_records(spark, folder)), path)
     derive_attributes(spark, path, labels_path)
     return read_stored_catalog(spark, path)
 
