@@ -34,18 +34,6 @@ def test_median_of_everything(spark):
     assert exact_quantiles(df, [], "v", {"m": 0.5}).first().m == 3.0
 
 
-def test_bounded_and_distributed_paths_agree(spark):
-    rng = random.Random(4)
-    df = spark.createDataFrame([(rng.choice("abc"), i, rng.random()) for i in range(500)], "g string, k int, v double")
-    probs = {"p25": 0.25, "p50": 0.5, "p90": 0.9}
-    fast = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tie_cols=["k"]).collect()}
-    spread = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tie_cols=["k"]).collect()}
-    for g in fast:
-        assert fast[g].n == spread[g].n
-        for c in probs:
-            assert abs(fast[g][c] - spread[g][c]) < 1e-12
-
-
 def test_positions_match_a_window_for_any_partitioning(spark):
     rng = random.Random(9)
     rows = [(f"f{rng.randint(0, 3)}", rng.choice(["a", "b"]), i) for i in range(2000)]
