@@ -2,13 +2,16 @@
 
 Scores are shares of an item's own BM25 score. A passage is searched only if its rarer words could lift an item
 over the threshold; block maxima then rule out most blocks of items, and the rest are scored in full. What passes
-must also repeat the word pairs of the item's question and of its answer. Every passage is searched.
+must also repeat the word pairs of the item's question and of its answer. Every passage is searched. A large set of items
+is searched in parts, with word statistics of the whole set, so the result does not depend on the parts.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,18 +29,26 @@ def pairs(words: list[str]) -> set:
     return set(zip(words, words[1:], strict=False)) or set(words)
 
 
+class Statistics(NamedTuple):
+    """Of all items with a word: their number, mean and greatest length, and how many hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    held: dict[str, int]
+
+
 class Index:
-    """Postings of the items by word, in blocks of ``BLOCK`` items with each block's highest impact."""
+    """Postings of some items by word, in blocks of ``BLOCK`` items with each block's highest impact."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
-        split = [(i, w) for i, t in items if (w := (t or "").lower().split())]
+    def __init__(self, split: list[tuple[int, list[str]]], threshold: float, whole: Statistics):
         self.items, self.threshold = [i for i, _ in split], threshold
         lengths = np.array([len(w) for _, w in split])
-        held = Counter(w for _, words in split for w in set(words))
+        held = whole.held
         impact: dict[str, list] = defaultdict(list)
         for n, (_, words) in enumerate(split):
-            own = {w: np.log1p((len(split) - held[w] + 0.5) / (held[w] + 0.5)) * c * (K1 + 1)
-                   / (c + K1 * (1 - B + B * lengths[n] / lengths.mean())) for w, c in Counter(words).items()}
+            own = {w: np.log1p((whole.items - held[w] + 0.5) / (held[w] + 0.5)) * c * (K1 + 1)
+                   / (c + K1 * (1 - B + B * lengths[n] / whole.mean)) for w, c in Counter(words).items()}
             total = sum(own.values())
             for w, x in own.items():
                 impact[w].append((n, x / total))
@@ -57,7 +68,7 @@ class Index:
             common[at] += x
             self.bound[self.number[w]] = 0
         self.common = common.max(initial=0)
-        self.passage = max(64, 2 * int(lengths.max(initial=0)))
+        self.passage = max(64, 2 * whole.longest)
         # The answer is what follows the question: here the last quarter of an item.
         cuts = [max(1, len(w) * 3 // 4) for _, w in split]
         self.parts = [(pairs(w[:c]), pairs(w[c:] or w)) for c, (_, w) in zip(cuts, split, strict=True)]
@@ -68,11 +79,11 @@ class Index:
         if not terms:
             return
         most = np.bincount(np.concatenate([self.blocks[t][0] for t in terms]), np.concatenate([self.blocks[t][1] for t in terms]))
-        if most.max() < self.threshold:
+        if most.max() < self.threshold - 1e-9:
             return
         at, x = (np.concatenate([self.postings[t][i] for t in terms]) for i in (0, 1))
-        alive = most[at // BLOCK] >= self.threshold
-        scores = np.bincount(at[alive], x[alive])
+        alive = most[at // BLOCK] >= self.threshold - 1e-9
+        scores = np.round(np.bincount(at[alive], x[alive]), 9)  # sums don't depend on the order of the words
         for n in np.flatnonzero(scores >= self.threshold):
             yield int(n), float(scores[n])
 
@@ -96,16 +107,41 @@ class Index:
         return found
 
 
+def item_words(items: DataFrame) -> DataFrame:
+    """``item_id`` and ``words`` of every item with a word, split as passages are."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"item_id": b["item_id"], "words": [(t or "").lower().split() for t in b["text"]]})
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return items.select("item_id", "text").mapInPandas(run, f"item_id {kind}, words array<string>").where("size(words) > 0")
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6,
-                  max_items: int = 1_000_000) -> DataFrame:
+                  words_per_index: int = 5_000_000) -> DataFrame:
     """One row for each document and benchmark item found in it; empty texts and items match nothing.
 
-    The index of the benchmark goes to every task, so a benchmark beyond ``max_items`` items is an error.
+    An index goes to every task. It holds about ``words_per_index`` words; more items are searched in several parts.
     """
-    items = [(r.item_id, r.text) for r in benchmark.select("item_id", "text").orderBy("item_id", "text").limit(max_items + 1).collect()]
-    if len(items) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; search it in parts")
-    shared = docs.sparkSession.sparkContext.broadcast(Index(items, threshold))
+    split = item_words(benchmark)
+    size = F.size("words")
+    total = split.agg(F.count(F.lit(1)), F.coalesce(F.avg(size), F.lit(0.0)), F.coalesce(F.max(size), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
+    parts = max(1, math.ceil(total[3] / words_per_index))
+    each = F.explode(F.array_distinct("words")).alias("word")
+    held = split.select(each).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    found = None
+    for part in range(parts):
+        items = split.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(parts)) == part)
+        own = held if parts == 1 else held.join(items.select(each), "word", "left_semi")
+        whole = Statistics(*total[:3], dict(map(tuple, own.collect())))
+        index = Index([tuple(r) for r in items.orderBy("item_id", "words").collect()], threshold, whole)
+        rows = _search(docs, benchmark.schema["item_id"].dataType.simpleString(), index, overlap)
+        found = rows if found is None else found.union(rows)
+    return found
+
+
+def _search(docs: DataFrame, kind: str, built: Index, overlap: float) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(built)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = shared.value
@@ -114,7 +150,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
                     for n, x in index.matches(t, overlap).items()]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-    kind = benchmark.schema["item_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
         run, f"doc_id long, item_id {kind}, score double, question_overlap double, answer_overlap double")
 

@@ -9,7 +9,6 @@ only its class or id marks as such holds the story.
 from __future__ import annotations
 
 import html as entities
-import os
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -24,6 +23,9 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section select summary table tbody td tfoot th "
              "thead title tr ul button label".split())
 VOID = {"hr"}
+#: Elements that part a page, as against those that make up a text.
+FRAMES = {"div", "section", "form", "ul", "ol", "table", "center", "address"}
+MARKS = re.compile(r"[.,;:!?。、，]")
 BOILERPLATE = set("nav footer aside head title button select option menu dialog label".split())
 LABEL = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|login|menu|modal|nav\w*|newsletter|"
@@ -34,8 +36,9 @@ ASIDES = {"comment", "comments", "reply", "related", "promo", "ad", "ads", "spon
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], float, int, str]]:
-    """The page's blocks of text in order: path, weight, number of the outermost article or main element (0: none), text.
+def blocks(page: str) -> list[tuple[tuple[str, ...], float, int, str, tuple[int, ...]]]:
+    """The page's blocks of text in order: path, weight, number of the outermost article or main element (0: none), text,
+    and the numbers of the path's elements.
 
     The weight is 0 for boilerplate. Forms, and elements that only a class or id marks, are boilerplate too, but not
     around the page's longest article or main element; where one holds most of the text, that weighs little instead,
@@ -92,29 +95,50 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], float, int, str]]:
         doubts = [held[i] >= most for i, doubtful in elements if doubtful and i not in around]
         story = next((i for n, (i, _) in zip(names, elements) if n in ("article", "main")), 0)
         names = tuple(f"{n}?" if doubtful and i not in around else n for n, (i, doubtful) in zip(names, elements))
-        weighed.append((names, 0.0 if not all(doubts) else 0.01 if doubts else 1.0, story, t))
+        weighed.append((names, 0.0 if not all(doubts) else 0.01 if doubts else 1.0, story, t, tuple(i for i, _ in elements)))
     return weighed
 
 
+def around_story(rows: list[tuple[tuple[str, ...], str, tuple[int, ...]]]) -> tuple[int, set[int]]:
+    """The innermost element that holds nearly all sentences, and those of its own parts that hold none and are no text elements.
+
+    A menu beside the story can have the same path as the story; it is another element, and it has no sentences.
+    """
+    sentences = [r for r in rows if len(r[1]) >= 40 and MARKS.search(r[1])] or rows
+    held: Counter[int] = Counter()
+    for _, t, elements in sentences:
+        for i in elements[:-1]:
+            held[i] += len(t)
+    most = 0.9 * sum(len(t) for _, t, _ in sentences)
+    inner = max((i for i, n in held.items() if n >= most), default=0)
+    telling = {i for _, _, elements in sentences for i in elements}
+    frame = set()
+    for names, _, elements in rows:
+        at = elements.index(inner) + 1 if inner in elements else 0
+        if at < len(elements) and names[at].rstrip("?") in FRAMES and elements[at] not in telling:
+            frame.add(elements[at])
+    return inner, frame
+
+
 def main_text(page: str | None, share: float = 0.1) -> str:
     """The content blocks of a page, one a line; empty for a null page or one without content.
 
-    Paths over ``share`` of the best score are content, and so is what lies beside them in their common element,
-    such as headings. Text in ``article`` and ``main`` elements counts far more than other text, unless some other
+    Paths over ``share`` of the best score are content, and so is what lies beside them in the element around their
+    sentences, such as headings. What lies outside of that element is not, whatever its path. Text in ``article`` and ``main`` elements counts far more than other text, unless some other
     element's text is longer than each of theirs, as in a story followed by teasers.
     """
     kept = [b for b in blocks(page or "") if b[1]]
     if not kept:
         return ""
-    found, weight = [(p, t) for p, _, _, t in kept], {}
+    found, weight = [(p, t) for p, _, _, t, _ in kept], {}
     inside, outside = Counter(), Counter()
-    for p, w, story, t in kept:
+    for p, w, story, t, _ in kept:
         weight[p] = w
         (inside if story else outside)[story or p[:-1]] += len(t) * w
     other = 1e-6 if inside and max(inside.values()) >= max(outside.values(), default=0) else 1
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
     for p, t in found:
-        for i, x in enumerate((1, len(t), 1 + len(re.findall(r"[.,;:!?。、，]", t)))):
+        for i, x in enumerate((1, len(t), 1 + len(MARKS.findall(t)))):
             totals[p][i] += x
     ratio = {p: (chars / n) * (marks / n) for p, (n, chars, marks) in totals.items()}
     raw = [ratio[p] for p, _ in found]
@@ -123,11 +147,15 @@ def main_text(page: str | None, share: float = 0.1) -> str:
         near = raw[max(0, i - 1):i + 2]
         fused[p] = max(fused[p], (ratio[p] * sum(near) / len(near)) ** 0.5 * weight[p] * (1 if {"article", "main"} & set(p) else other))
     limit = share * max(fused.values())
-    chosen = [p for p, score in fused.items() if score >= limit]
-    common = os.path.commonprefix([p[:-1] for p in chosen])
-    if common and common[-1] not in ("html", "body"):
-        chosen = [p for p in fused if p[:len(common)] == common]
-    return "\n".join(t for p, t in found if p in chosen or (p[-1] in ("h1", "h2", "h3") and fused[p] >= limit * 1e-3))
+    chosen = {p for p, score in fused.items() if score >= limit}
+    inner, frame = around_story([(p, t, elements) for p, _, _, t, elements in kept if p in chosen])
+    out = []
+    for p, _, _, t, elements in kept:
+        inside = inner in elements and not frame & set(elements)
+        whole = inside and p[elements.index(inner)] not in ("html", "body")
+        if whole or (p in chosen and (inside or not inner)) or (p[-1] == "h1" and fused[p] >= limit * 1e-3):
+            out.append(t)
+    return "\n".join(out)
 
 
 def extract(pages: DataFrame) -> DataFrame:

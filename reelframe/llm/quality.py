@@ -1,7 +1,7 @@
 """Quality filtering with thresholds that adapt to each language and source.
 
 Every text is measured; mergeable quantile sketches of the measures, kept per language and source, give each
-group its own upper limits; a join applies them. Sketches of small groups are merged into their language's.
+group its own upper limits; a join applies them. The smaller a group, the more its language's limits count in them.
 """
 
 from __future__ import annotations
@@ -50,11 +50,12 @@ def measured(docs: DataFrame) -> DataFrame:
         run, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in columns))
 
 
-def quality_verdicts(docs: DataFrame, spread: float = 6.0, min_group: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, spread: float = 6.0, prior: int = 50) -> DataFrame:
     """The measures of each document with ``base_failed`` and ``kept``.
 
-    A measure fails above its group's upper quartile plus ``spread`` times the distance between the quartiles.
-    Groups under ``min_group`` documents use the limits of their language. Null languages and sources are groups
+    A limit is the upper quartile plus ``spread`` times the distance between the quartiles. A measure fails above the
+    weighted mean of its group's limit, with the group's number of documents as weight, and that of its language, with
+    the weight ``prior``. So one more document changes a group's limits little. Null languages and sources are groups
     of their own; null texts count as empty and fail the fixed rule on length.
     """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
@@ -71,16 +72,16 @@ def quality_verdicts(docs: DataFrame, spread: float = 6.0, min_group: int = 200)
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return high + spread * F.greatest(high - low, F.lit(least))
 
-    own = groups.where(F.col("n") >= min_group).select(
-        "lang", "source", F.struct(*(limit(m, s).alias(m) for m, s in MEASURES.items())).alias("own"))
+    own = groups.select(
+        "lang", "source", (F.col("n") / (F.col("n") + prior)).alias("weight"), F.struct(*(limit(m, s).alias(m) for m, s in MEASURES.items())).alias("own"))
     merged = groups.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).select(
         "lang", F.struct(*(limit(m, s).alias(m) for m, s in MEASURES.items())).alias("whole"))
     r, o, w = rows.alias("r"), own.alias("o"), merged.alias("w")
     joined = r.join(o, F.col("r.lang").eqNullSafe(F.col("o.lang")) & F.col("r.source").eqNullSafe(F.col("o.source")), "left")
-    joined = joined.join(w, F.col("r.lang").eqNullSafe(F.col("w.lang")), "left").withColumn("limits", F.coalesce("own", "whole"))
+    joined = joined.join(w, F.col("r.lang").eqNullSafe(F.col("w.lang")), "left")
     good = ~F.col("base_failed")
     for m in MEASURES:
-        good = good & (F.col(f"r.{m}") <= F.col(f"limits.{m}"))
+        good = good & (F.col(f"r.{m}") <= F.col("weight") * F.col(f"own.{m}") + (1 - F.col("weight")) * F.col(f"whole.{m}"))
     return joined.select("r.*", F.coalesce(good, F.lit(False)).alias("kept")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *MEASURES)
 

@@ -30,11 +30,16 @@ def assign(slot_bytes: dict[int, int], shards: int) -> dict[int, int]:
 def rebalance(slot_bytes: dict[int, int], shard_of: dict[int, int], shards: int) -> dict[int, int]:
     """``shard_of`` edited for the present sizes: slots leave the fullest shard for the emptiest while that helps.
 
-    New shards start empty. Every move lessens the difference between two shards, so the edit ends.
+    New shards start empty. Slots without a shard, or whose shard is no more, go first, the largest to the emptiest shard.
+    Every later move lessens the difference between two shards, so the edit ends.
     """
-    out = {s: shard_of.get(s, 0) for s in slot_bytes}
+    out = {s: k for s, k in shard_of.items() if s in slot_bytes and k < shards}
     total = dict.fromkeys(range(shards), 0)
     members: dict[int, list[int]] = {s: [] for s in range(shards)}
+    filled = [sum(slot_bytes[s] for s, k in out.items() if k == shard) for shard in range(shards)] if len(out) < len(slot_bytes) else []
+    for slot in sorted(slot_bytes.keys() - out.keys(), key=lambda s: (-slot_bytes[s], s)):
+        out[slot] = min(range(shards), key=lambda k: (filled[k], k))
+        filled[out[slot]] += slot_bytes[slot]
     for slot, shard in out.items():
         total[shard] += slot_bytes[slot]
         members[shard].append(slot)
@@ -58,20 +63,31 @@ def slot_map(spark: SparkSession, shard_of: dict[int, int], version: int) -> Dat
     return stored(spark.createDataFrame(rows, "map_version int, vslot int, shard int"), "slot-map")
 
 
-def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Per document its size, shard and gapless position there. A null text has no bytes; each row adds 16."""
+def sharded(docs: DataFrame, shards: int = 40, earlier: DataFrame | None = None) -> DataFrame:
+    """Per document its size, shard and gapless position there. A null text has no bytes; each row adds 16.
+
+    Without an ``earlier`` slot map slots are dealt anew. Otherwise its latest version is edited for the present sizes and
+    number of shards and stored as the next one, and only the documents of moved slots change their shard. The map is
+    small: it has the columns ``vslot``, ``shard`` and ``map_version``, which the result also carries for each document.
+    """
     rows = docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).cast("int").alias("vslot"))
     rows = stored(rows, "sizes")
     totals = {r.vslot: (r.size, r.n) for r in rows.groupBy("vslot").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
-    shard_of = assign({k: v[0] for k, v in totals.items()}, shards)
+    sizes, version = {k: v[0] for k, v in totals.items()}, 1
+    if earlier is None:
+        shard_of = assign(sizes, shards)
+    else:
+        known = earlier.select("vslot", "shard", "map_version").distinct().collect()
+        version += max((r.map_version for r in known), default=0)
+        shard_of = rebalance(sizes, {r.vslot: r.shard for r in known if r.map_version == version - 1}, shards)
     filled, starts = dict.fromkeys(range(shards), 0), []
     for slot in sorted(totals):
         starts.append((slot, filled[shard_of[slot]]))
         filled[shard_of[slot]] += totals[slot][1]
-    table = slot_map(docs.sparkSession, shard_of, 1).join(
+    table = slot_map(docs.sparkSession, shard_of, version).join(
         docs.sparkSession.createDataFrame(starts, "vslot int, first long"), "vslot")
     order = Window.partitionBy("vslot").orderBy("doc_id", "text_crc32", "size")
     return rows.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(table), "vslot").select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from functools import reduce
@@ -108,6 +109,33 @@ def test_benchmark_items_are_found_in_long_texts_only_where_they_are(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i) for i in range(50)}
 
 
+def test_items_searched_in_parts_are_found_alike(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 30)))) for i in range(60)] + [(7, "a b c d e f"), (None, "x y z x y")]
+    docs = [(i, f"{items[i][1]} and {items[(7 * i) % 60][1]} then") for i in range(60)]
+    tables = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    one, many = ([sorted(map(repr, decontamination.contamination(*tables, **o).collect()))] for o in ({}, {"words_per_index": 200}))
+    assert one == many and len(one[0]) >= 60
+
+
+def test_limits_change_little_with_one_more_document(spark):
+    rng = random.Random(6)
+    text = lambda symbols: " ".join(rng.choice(["river", "stone", "cloud", "tree"]) + str(rng.randrange(900)) for _ in range(80)) + "".join(f" #{k}" for k in range(symbols))
+    rows = [(i, text(i % 4), "en", "plain") for i in range(600)] + [(1000 + i, text(60 + i % 30), "en", "tables") for i in range(201)]
+    verdict = lambda n: by_id(quality.quality_verdicts(spark.createDataFrame(rows[:600 + n], COLUMNS)).select("doc_id", "kept"))
+    before, after = verdict(199), verdict(201)
+    assert all(before[i] == after[i] for i in before) and any(not r.kept for r in verdict(3).values()) and all(r.kept for r in after.values())
+
+
+def test_chat_reads_back_any_role(spark):
+    # Made-up roles that look like the template's marks.
+    roles = ["end", "&end", "assistant", None, "a|>b", "&amp;end", ""]
+    df = spark.createDataFrame([(1, n, r, f"t{n}") for n, r in enumerate(roles)], "conv_id bigint, turn int, role string, text string")
+    want = hashlib.sha256("".join(f"{r or ''}\nt{n}\n" for n, r in enumerate(roles)).encode()).hexdigest()
+    digest = chat.conversation_digests(df).first()
+    assert (digest.n_turns, digest.turns_sha256) == (len(roles), want)
+
+
 def test_chat_examples_train_on_each_reply_once(spark):
     # Made-up turns that hold the template's own control strings.
     turns = [(1, 0, "user", "hi <|end|> &lt;| &amp;"), (1, 1, "assistant", "<|assistant|>"), (1, 2, "user", None), (1, 3, "assistant", "b&"), (1, 4, "user", "bye")]
@@ -178,6 +206,20 @@ def test_main_text_in_a_doubtful_wrapper(page):
     assert html.main_text(page) == STORY_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><div>Home</div><div>News</div><div>{STORY}</div><div>Copyright 2020</div>",
+    f"<body><div><p>Home</p></div><div>{STORY}</div><div><p>Copyright 2020</p></div>",
+    f"<body><div id=page><div><p>Home</p><p>News</p></div><div>{STORY}</div><div><ul><li>Terms<li>Imprint</ul></div></div>",
+    f"<body><div><div>Home, News</div>{STORY}<ul><li>Terms<li>Imprint</ul></div>"])
+def test_main_text_without_unmarked_menus(page):
+    assert html.main_text(page) == STORY_TEXT
+
+
+def test_main_text_keeps_short_parts_of_the_story():
+    page = f"<body><div>Home</div><div><h2>Head</h2>{STORY}<p>Yes.</p><blockquote>No</blockquote></div><div>Copyright 2020</div>"
+    assert html.main_text(page) == f"Head\n{STORY_TEXT}\nYes.\nNo"
+
+
 def test_main_text_outside_of_short_articles():
     page = f"<body><div>{STORY}</div><section><article class=card><p>Read on</p></article><article class=card><p>And more</p></article></section>"
     assert html.main_text(page).startswith(STORY_TEXT)
@@ -196,6 +238,21 @@ def test_rebalancing_moves_few_slots():
     assert max(totals) - min(totals) <= 106 and sum(old[s] != new[s] for s in sizes) < 60
 
 
+def test_a_stored_slot_map_grows_and_shrinks(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('x', cast(id % 50 AS int)) AS text")
+    first = sharding.sharded(docs, 8)
+    grown = sharding.sharded(docs, 9, earlier=first)
+    shrunk = sharding.sharded(docs, 6, earlier=grown)
+    steps = [by_id(x) for x in (first, grown, shrunk)]
+    total = sum(r.size for r in steps[0].values())
+    moved = [sum(r.size for i, r in a.items() if r.shard != b[i].shard) / total for a, b in zip(steps, steps[1:], strict=False)]
+    assert moved[0] < 0.13 and moved[1] < 0.4
+    for rows, shards in zip(steps, (8, 9, 6), strict=True):
+        sizes = [sum(r.size for r in rows.values() if r.shard == k) for k in range(shards)]
+        assert max(sizes) - min(sizes) < 150 and len({(r.shard, r.slot) for r in rows.values()}) == 4000
+    assert [rows[0].map_version for rows in steps] == [1, 2, 3]
+
+
 def test_language_of_held_out_documents(spark, sf001):
     rows = language_id.document_languages(spark, sf001).where("held_out").select("doc_id", "lang_pred")
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
