@@ -44,19 +44,22 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return raw.select(*ORDER_COLUMNS, *present).select(*ORDER_COLUMNS, *typed)
 
 
+def first_positions(records: DataFrame, key: str = "movie_id", order: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """``key`` and position of the first record (by ``order``) of every key, and of every record without a key.
+
+    ``order`` must identify a record. The aggregation combines partially before its shuffle.
+    """
+    own = F.when(F.col(key).isNull(), F.struct(*order)).alias("_own")
+    return records.select(key, own, *order).groupBy(key, "_own").agg(F.min(F.struct(*order)).alias("_first")).select(key, "_first.*")
+
+
 def first_per_key(records: DataFrame, key: str = "movie_id", order: list[str] = ORDER_COLUMNS) -> DataFrame:
     """The first record (by ``order``) of every non-NULL key, plus every record whose key is NULL.
 
-    ``order`` must identify a record. The earliest position per key is found by an aggregation that
-    combines partially before the shuffle; the semi join then keeps exactly that record, and lets the
-    optimizer prune whatever columns later steps do not read.
+    The semi join with the first positions keeps exactly those records, and lets the optimizer prune whatever
+    columns later steps do not read.
     """
-    own = F.when(F.col(key).isNull(), F.struct(*order)).alias("_own")
-    earliest = (records.select(key, own, *order)
-                .groupBy(key, "_own")
-                .agg(F.min(F.struct(*order)).alias("_first"))
-                .select("_first.*"))
-    return records.join(earliest, order, "left_semi")
+    return records.join(first_positions(records, key, order).select(*order), order, "left_semi")
 
 
 def catalog_from_records(records: DataFrame, with_id: bool = True) -> DataFrame:

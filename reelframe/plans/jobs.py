@@ -8,16 +8,19 @@ label is looked up on its own and added only if it is missing, so a job stopped
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelframe.operators.catalog import clean_records, conform, first_per_key
+from reelframe.operators.catalog import clean_records, conform, first_per_key, first_positions
 from reelframe.operators.history import movie_history
 from reelframe.operators.labels import derive_labels
 from reelframe.schema import CELL_COLUMNS, DERIVED_ATTRIBUTES, LABEL_COLUMNS
 from reelframe.sources import csv_blocks, csv_text
+from reelframe.sources.tables import written
 
 LINEAGE = ["source_file", "row_no"]
+#: Keys of one folder of the key table, folders for the files of records without a key, and folders that one filter names.
+KEYS_PER_FOLDER, FILE_FOLDERS, NAMED_FOLDERS = 1 << 16, 256, 2000
 LABEL_TYPES = "id bigint, movie_id int, key_name string, key_value string, key_type string, created_at timestamp_ntz"
 
 
@@ -39,6 +42,41 @@ def _next_id(stored: DataFrame | None) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def key_folder() -> Column:
+    """Folder of the key table that would hold a record: by ranges of keys, or by delivery file for a record without a key.
+
+    Deliveries number their records, so the keys of one lie in few ranges.
+    """
+    file = F.pmod(F.xxhash64("source_file"), F.lit(FILE_FOLDERS))
+    return F.when(F.col("movie_id").isNull(), F.concat(F.lit("file-"), file)).otherwise(
+        F.concat(F.lit("keys-"), F.floor(F.col("movie_id") / KEYS_PER_FOLDER)))
+
+
+def index_keys(spark: SparkSession, path: str) -> int:
+    """Bring the key table of the catalogue at ``path`` up to date; return the first free id.
+
+    A small table beside it tells up to which id the keys are listed. Only later movies are read, which are those of the
+    last merge, also if that stopped part-way. Listing a key twice does no harm, so this can stop and run again.
+    """
+    keys, progress = f"{path}_keys", f"{path}_listed"
+    free = spark.read.parquet(progress).agg(F.max("free_id")).first()[0] if table_exists(spark, progress) else 0
+    late = spark.read.parquet(path).where(F.col("id") >= free)
+    top = late.agg(F.max("id")).first()[0]
+    if top is None:
+        return free
+    (late.select("movie_id", *LINEAGE, key_folder().alias("folder")).repartitionByRange("folder", *LINEAGE)
+     .write.mode("append").partitionBy("folder").parquet(keys))
+    spark.createDataFrame([(top + 1,)], "free_id bigint").write.mode("append").parquet(progress)
+    return top + 1
+
+
+def listed_keys(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
+    """The key table's folders that could hold any of ``places``."""
+    keys = spark.read.parquet(f"{path}_keys")
+    folders = [r[0] for r in places.select(key_folder()).distinct().limit(NAMED_FOLDERS + 1).collect()]
+    return keys if len(folders) > NAMED_FOLDERS else keys.where(F.col("folder").isin(folders))
+
+
 def merge_records(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
     """Insert-if-absent of cleaned delivery records into the stored catalogue at ``path``.
 
@@ -46,14 +84,20 @@ def merge_records(spark: SparkSession, records: DataFrame, path: str) -> DataFra
     place in its delivery file is not stored yet. Stored rows never change, and nothing is skipped because its
     file was seen: after a load that stopped part-way, the same call adds exactly what is missing. New rows
     get ids above every stored id. Returns the stored catalogue after the merge.
+
+    Known keys are looked up in a key table beside the catalogue, of which only the folders that the delivery's keys
+    fall into are read. A merge thus costs as much as the delivery, not as the catalogue.
     """
-    stored = spark.read.parquet(path) if table_exists(spark, path) else None
-    firsts = first_per_key(records)
-    if stored is not None:
+    if table_exists(spark, path):
+        start = index_keys(spark, path)
+        places = written(first_positions(records), "first-positions")
+        known = listed_keys(spark, path, places)
         keyed, keyless = F.col("movie_id").isNotNull(), F.col("movie_id").isNull()
-        new = firsts.where(keyed).join(stored.where(keyed).select("movie_id"), "movie_id", "left_anti")
-        firsts = new.unionByName(firsts.where(keyless).join(stored.where(keyless).select(*LINEAGE), LINEAGE, "left_anti"))
-    start = _next_id(stored)
+        new = places.where(keyed).join(known.where(keyed).select("movie_id"), "movie_id", "left_anti").select(*LINEAGE)
+        new = new.union(places.where(keyless).join(known.where(keyless).select(*LINEAGE), LINEAGE, "left_anti").select(*LINEAGE))
+        firsts = records.join(new, LINEAGE, "left_semi")
+    else:
+        start, firsts = 0, first_per_key(records)
     # Range partitioning on the year and a unique record position spreads a large year over several
     # writers while keeping each writer to a few year folders. Ids are given in the writing stage itself, so
     # a task that runs again writes the same range of them.
@@ -77,7 +121,7 @@ def load_catalog(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
 
 def import_catalog_files(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
     """Parse delivered CSV files and insert their movies whose keys are not stored yet."""
-    records = csv_text.parse_records(files)
+    records = written(csv_text.parse_records(files), "parsed-records")
     return merge_records(spark, clean_records(records), path)
 
 

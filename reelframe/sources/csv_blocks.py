@@ -12,7 +12,6 @@ from __future__ import annotations
 import csv
 import io
 import sys
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelframe.schema import CELL_COLUMNS, catalog_column_for_header
-from reelframe.session import work_dir
+from reelframe.sources.tables import written
 
 #: Records that leave a task at once.
 BATCH = 5_000
@@ -121,12 +120,6 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, "csv", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _located(pieces: DataFrame) -> DataFrame:
     """Per piece: its file's header, the number of its first record, and whether it begins inside a quoted cell.
 
@@ -158,13 +151,13 @@ def read_records(spark: SparkSession, path: str, length: int = 1 << 16) -> DataF
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     lines = lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), "value")
-    pieces = _stored(lines.mapInArrow(
-        lambda batches: _pieces(batches, length), f"source_file string, block long, piece long, text string, header array<string>, outside {CASE}, inside {CASE}"), "pieces")
+    pieces = written(lines.mapInArrow(
+        lambda batches: _pieces(batches, length), f"source_file string, block long, piece long, text string, header array<string>, outside {CASE}, inside {CASE}"), "csv-pieces")
     texts = pieces.select(*PLACE, "text").join(_located(pieces), PLACE)
     schema = ", ".join(["source_file string", "row_no long", *[f"{c} string" for c in CELL_COLUMNS], "part string", "block long", "piece long",
                         "header array<string>"])
     inputs = [*PLACE, "text", "header", "number", "begins_inside", "records", "first", "last"]
-    found = _stored(texts.select(*inputs).mapInArrow(_parse, schema), "records")
+    found = written(texts.select(*inputs).mapInArrow(_parse, schema), "csv-records")
     cut = found.where("part IS NOT NULL").groupBy("source_file", "row_no").agg(
         F.sort_array(F.collect_list(F.struct("block", "piece", "part"))).alias("parts"), F.first("header").alias("header"))
     whole = cut.withColumn("text", F.array_join(F.col("parts.part"), "")).select(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelframe.session import work_dir
+
 
 def table_path(base: str, name: str) -> str:
     """Location of a table: ``<base>/<name>.parquet`` when present, else ``<base>/<name>``."""
@@ -38,3 +41,10 @@ def query_runs(spark: SparkSession, base: str) -> DataFrame:
 
 def run_pairs(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "run_pairs")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps and lost executors don't compute it again."""
+    path = work_dir(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,7 +2,7 @@
 
 Each micro-batch holds newly landed files (Parquet files with ``file_name`` and ``body``) and merges them
 into the stored catalogue with the batch import's rules. The stream's checkpoint records which landed files
-were processed; the merge itself skips delivery files and keys already stored, so a micro-batch replayed
+were processed; the merge itself skips keys and records already stored, so a micro-batch replayed
 after a failure adds nothing twice.
 """
 

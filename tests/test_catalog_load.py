@@ -11,6 +11,7 @@ from reelframe.operators.quality import check_constraints, load_profile
 from reelframe.plans import catalog_queries, jobs
 from reelframe.schema import CELL_COLUMNS
 from reelframe.sources import csv_text
+from tests.test_plans import plan
 
 
 def raw_rows(spark, rows):
@@ -72,6 +73,29 @@ def test_loads_that_stopped_part_way_are_completed(spark, sf001, scratch):
     assert jobs.derive_attributes(spark, whole, partial).count() == n
 
 
+def test_merges_read_only_the_folders_of_their_keys(spark, scratch):
+    catalog = os.path.join(scratch, "catalog")
+    at = lambda file, keys: raw_rows(spark, [(file, n, str(k), f"{file} {k}", "5.0") for n, k in enumerate(keys)])
+    jobs.load_catalog(spark, at("a.csv", [*range(0, 900_000, 30_000), ""]), catalog)
+    again = at("b.csv", [30_000, 30_001, 60_000, ""])
+    got = {r.title for r in jobs.load_catalog(spark, again, catalog).where("title LIKE 'b%'").collect()}
+    assert got == {"b.csv 30001", "b.csv "}
+    assert jobs.load_catalog(spark, again, catalog).count() == 33  # what a merge added is known to the next one
+    known = jobs.listed_keys(spark, catalog, again.selectExpr("cast(nullif(movie_id, '') AS int) AS movie_id", "source_file", "row_no"))
+    assert "PartitionFilters: [folder" in plan(known) and known.count() < spark.read.parquet(f"{catalog}_keys").count() / 4
+    ids = [r.id for r in spark.read.parquet(catalog).select("id").collect()]
+    assert len(set(ids)) == len(ids)
+
+
+def test_merge_after_one_that_stopped_before_listing_its_keys(spark, scratch):
+    catalog = os.path.join(scratch, "catalog")
+    rows = raw_rows(spark, [("a.csv", n, str(n), "t", "5.0") for n in range(20)])
+    jobs.load_catalog(spark, rows.where("row_no < 5"), catalog)
+    assert jobs.index_keys(spark, catalog) == jobs.index_keys(spark, catalog)
+    jobs.load_catalog(spark, rows.where("row_no < 12"), catalog)  # its keys are not listed yet
+    assert sorted(r.movie_id for r in jobs.load_catalog(spark, rows, catalog).collect()) == list(range(20))
+
+
 def test_catalogue_queries_see_new_deliveries(spark, sf001, scratch):
     raw = spark.read.parquet(os.path.join(sf001, "movie_raw.parquet"))
     path = os.path.join(scratch, "movie_raw.parquet")
