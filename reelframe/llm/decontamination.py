@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,20 @@ class Statistics(NamedTuple):
     held: dict[str, int]
 
 
+class Lists:
+    """Lists of (number, value) by term, one after another, so that those of many terms are taken at once."""
+
+    def __init__(self, lists: list[tuple[np.ndarray, np.ndarray]]):
+        self.starts = np.cumsum([0, *(len(n) for n, _ in lists)])
+        self.numbers, self.values = (np.concatenate([x[i] for x in lists]) for i in (0, 1))
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[terms] - ends + sizes, sizes)
+        return self.numbers[at], self.values[at]
+
+
 class Index:
     """Postings of some items by word, in blocks of ``BLOCK`` items with each block's highest impact."""
 
@@ -68,6 +83,7 @@ class Index:
             common[at] += x
             self.bound[self.number[w]] = 0
         self.common = common.max(initial=0)
+        self.postings, self.blocks = Lists(self.postings), Lists(self.blocks)
         self.passage = max(64, 2 * whole.longest)
         # The answer is what follows the question: here the last quarter of an item.
         cuts = [max(1, len(w) * 3 // 4) for _, w in split]
@@ -75,17 +91,20 @@ class Index:
 
     def search(self, numbers: np.ndarray) -> Iterator[tuple[int, float]]:
         """Items at or above the threshold for one passage, with their scores."""
-        terms = [t for t in np.unique(numbers) if t]
-        if not terms:
+        terms = np.unique(numbers)
+        terms = terms[terms > 0]
+        if not len(terms) or self.bound[terms].sum() + self.common < self.threshold - 1e-9:
             return
-        most = np.bincount(np.concatenate([self.blocks[t][0] for t in terms]), np.concatenate([self.blocks[t][1] for t in terms]))
+        most = np.bincount(*self.blocks.of(terms))
         if most.max() < self.threshold - 1e-9:
             return
-        at, x = (np.concatenate([self.postings[t][i] for t in terms]) for i in (0, 1))
+        at, x = self.postings.of(terms)
         alive = most[at // BLOCK] >= self.threshold - 1e-9
-        scores = np.round(np.bincount(at[alive], x[alive]), 9)  # sums don't depend on the order of the words
-        for n in np.flatnonzero(scores >= self.threshold):
-            yield int(n), float(scores[n])
+        scores = np.bincount(at[alive], x[alive])
+        for n in np.flatnonzero(scores >= self.threshold - 1e-9):
+            score = round(float(scores[n]), 9)  # a sum that doesn't depend on the order of the words
+            if score >= self.threshold:
+                yield int(n), score
 
     def matches(self, text: str | None, overlap: float) -> dict[int, tuple[float, float, float]]:
         """Items that the text holds: the best score, and the shares of question and answer."""
@@ -93,7 +112,7 @@ class Index:
         found: dict[int, tuple[float, float, float]] = {}
         if not words or not self.items:
             return found
-        numbers = np.fromiter((self.number.get(w, 0) for w in words), np.int64, len(words))
+        numbers = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
         sums = np.concatenate([[0], np.cumsum(self.bound[numbers])])
         starts = np.arange(0, max(1, len(words) - self.passage // 2), self.passage // 2)
         bound = sums[np.minimum(starts + self.passage, len(words))] - sums[starts] + self.common
