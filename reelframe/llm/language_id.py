@@ -11,9 +11,10 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from reelframe.llm.common import documents
 
@@ -163,23 +164,26 @@ def identify(docs: DataFrame, training: DataFrame, per_language: int = 300) -> D
         models.calibrate({k: v[::5] for k, v in sample.items()})
     shared = docs.sparkSession.sparkContext.broadcast(models)
     kept = docs.drop("lang_pred", "score", "rejected")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), "lang_pred string, score double, rejected boolean"])
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+                         StructField("rejected", BooleanType())])
+    place = kept.columns.index("text")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for b in batches:
-            b = b.assign(lang_pred="und", score=0.0, rejected=True)
+            lang, score, rejected = np.full(len(b), "und", object), np.zeros(len(b)), np.ones(len(b), bool)
             if m and len(b):
-                h, n = m.entropies(b["text"].tolist())
+                h, n = m.entropies(b.column(place).to_pylist())
                 best = h.argmin(axis=1)
                 least = h[np.arange(len(b)), best]
                 over = (least - np.array(m.usual)[best]) * np.sqrt(np.minimum(n, 400)) > np.array(m.limit)[best]
-                b["lang_pred"] = np.where(n > 0, np.array(m.languages, object)[best], "und")
-                b["score"] = np.where(n > 0, 1 / np.exp(-m.sharp * (h - least[:, None])).sum(axis=1), 0.0)
-                b["rejected"] = over | (n == 0)
-            yield b
+                lang = np.where(n > 0, np.array(m.languages, object)[best], "und")
+                score = np.where(n > 0, 1 / np.exp(-m.sharp * (h - least[:, None])).sum(axis=1), 0.0)
+                rejected = over | (n == 0)
+            # The other columns pass through as they came.
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)], names=schema.names)
 
-    return kept.mapInPandas(run, schema)
+    return kept.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

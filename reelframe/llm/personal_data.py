@@ -69,10 +69,22 @@ def strict_spans(docs: DataFrame) -> DataFrame:
         .otherwise(F.when(F.length(digits).between(13, 19), _luhn(digits)).otherwise(False)))
 
 
-def candidates(docs: DataFrame) -> DataFrame:
+def beside_strict(found: DataFrame, strict: DataFrame) -> DataFrame:
+    """``found`` with ``touches``, which tells whether a strict span overlaps the found one.
+
+    A span is overlapped if the furthest end of the strict spans that start before its own end lies beyond its start.
+    One sorted pass over a document answers this for all its spans, also for a log with very many of them.
+    """
+    both = found.withColumn("mark", F.struct(F.col("end").alias("at"), F.lit(0).alias("side"))).unionByName(strict.select(
+        "doc_id", F.struct(F.col("start").alias("at"), F.lit(1).alias("side")).alias("mark"), F.col("end").alias("strict_end")), allowMissingColumns=True)
+    reach = F.max("strict_end").over(Window.partitionBy("doc_id").orderBy("mark").rowsBetween(Window.unboundedPreceding, 0))
+    return both.withColumn("touches", F.coalesce(reach > F.col("start"), F.lit(False))).where("mark.side = 0").select(*found.columns, "touches")
+
+
+def described(found: DataFrame) -> DataFrame:
     """Loose spans with the format and context features that the trees use."""
     count = lambda pattern: F.regexp_count("value", F.lit(pattern)).cast("double")
-    return spans(docs, LOOSE).select(
+    return found.select(
         "*", F.char_length("value").cast("double").alias("chars"), count("[0-9]").alias("digits"), count(r"\.").alias("dots"),
         count("-").alias("hyphens"), count(" ").alias("spaces"), count("/").alias("slashes"), count(r"^\+").alias("plus"),
         count(r"\(").alias("bracket"), count("@").alias("at"),
@@ -105,7 +117,7 @@ def rewritten(known: DataFrame) -> DataFrame:
     made = lambda values, label: F.transform(values, lambda v: F.struct(v.alias("new"), F.lit(label).alias("label")))
     texts = known.select("before", F.inline(F.concat(made(other, 1.0), made(F.array(*map(F.lit, PLAIN)), 0.0)))).distinct()
     texts = stored(texts.select(F.xxhash64("before", "new").alias("doc_id"), F.concat("before", "new").alias("text"), "new", "label"), "rewritten")
-    return candidates(texts).join(texts.select("doc_id", "new", "label"), "doc_id").where("value = new").drop("new")
+    return described(spans(texts, LOOSE)).join(texts.select("doc_id", "new", "label"), "doc_id").where("value = new").drop("new")
 
 
 def added_spans(docs: DataFrame, strict: DataFrame, sample_rows: int = 4000, precision: float = 0.99) -> DataFrame:
@@ -116,15 +128,14 @@ def added_spans(docs: DataFrame, strict: DataFrame, sample_rows: int = 4000, pre
     clean. Where the strict rules decide a form in full, as for four dotted numbers and the check digits of cards,
     their verdict stands, and such candidates teach the trees nothing.
     """
-    loose = candidates(docs).alias("c")
-    touch = (F.col("c.doc_id") == F.col("s.doc_id")) & (F.col("c.start") < F.col("s.end")) & (F.col("s.start") < F.col("c.end"))
-    rest = loose.join(strict.alias("s"), touch, "left_anti")
+    loose = described(stored(beside_strict(spans(docs, LOOSE), strict), "loose-spans"))
+    rest = loose.where("NOT touches")
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     pick = F.xxhash64("doc_id", "start")
     digits = F.regexp_replace("value", "[^0-9]", "")
     card = (F.col("at") == 0) & (F.col("digits") >= 13) & ~F.col("value").rlike(r"^\(?(?:00|\+)")
     settled = F.col("value").rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | F.when(card, ~_luhn(digits)).otherwise(False)
-    yes = stored(loose.join(strict.alias("s"), touch, "left_semi").where(~settled).orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(1.0)), "confirmed")
+    yes = stored(loose.where("touches").where(~settled).orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(1.0)), "confirmed")
     seeds = docs.sparkSession.createDataFrame([(v, b) for v in KNOWN for b in ("", "call ", "the ", "contact: ")], "value string, before string")
     new = stored(rewritten(yes.where("value LIKE '+%' OR value LIKE '%@%'").orderBy(pick).limit(sample_rows // 20).select("value", "before").union(seeds)), "variants")
     forms = new.where("label = 1").select(_shape(F.col("value")).alias("form")).distinct()
@@ -132,7 +143,7 @@ def added_spans(docs: DataFrame, strict: DataFrame, sample_rows: int = 4000, pre
     no = no.where(~settled).orderBy(pick).limit(sample_rows // 2).withColumn("label", F.lit(0.0))
     columns = [*FEATURES, "label", F.pmod(pick, F.lit(4)).alias("part")]
     sample = stored(reduce(DataFrame.union, (d.select(columns) for d in (yes, no, new))), "candidates")
-    kind = F.when(F.col("c.kind") == "address", "email").when(card, "card").otherwise("phone")
+    kind = F.when(F.col("kind") == "address", "email").when(card, "card").otherwise("phone")
     out = rest.where(~settled).withColumn("kind", kind)
     model = GBTClassifier(maxIter=8, maxDepth=5, stepSize=0.3, seed=7).fit(vector.transform(sample.where("part > 0")))
     score = vector_to_array("probability")[1]

@@ -258,3 +258,19 @@ def test_language_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     right = [r.lang == r.lang_pred for r in rows.join(truth, "doc_id").collect()]
     assert sum(right) > 0.97 * len(right)
+
+
+def test_language_search_leaves_other_columns_as_they_are(spark):
+    rows = [(1, "ein Satz mit Wörtern", "de", 1152921504606846977, [1.5]), (2, None, None, None, None), (3, "a line of words", "en", None, [])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, big bigint, list array<double>")
+    assert sorted(tuple(r) for r in language_id.identify(docs, docs).select(docs.columns).collect()) == rows
+
+
+def test_spans_beside_strict_ones_match_all_pairs(spark):
+    rng = random.Random(4)
+    def some(count):
+        return [(rng.randint(0, 3), a, a + rng.randint(1, 9)) for a in (rng.randint(0, 120) for _ in range(count))]
+    loose, strict = sorted(set(some(150))), some(25)
+    got = personal_data.beside_strict(*(spark.createDataFrame(x, "doc_id bigint, start int, end int") for x in (loose, strict)))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (d, a, b, any(d == e and a < y and x < b for e, x, y in strict)) for d, a, b in loose]
