@@ -10,13 +10,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.operators import films, quality
+from reelframe.operators import films, layout, quality
 from reelframe.plans import jobs
 from reelframe.plans.catalog_queries import catalogue, stored_labels
 from reelframe.session import input_tag, work_dir
 from reelframe.sources import csv_text, tables
+from reelframe.sources.tables import written
 
 LAYOUT_VERSION = "v2"
+#: Files of the layout by measures: enough to cut each of five measures, and no larger than this many movies each.
+MIN_LAYOUT_FILES, MOVIES_PER_FILE = 32, 200_000
 
 
 def job_dir(spark: SparkSession, base: str, job: str, table: str) -> str:
@@ -80,6 +83,14 @@ def catalog_layout(spark: SparkSession, base: str) -> DataFrame:
     return jobs.inventory(jobs.write_clustered(catalogue(spark, base), path))
 
 
+def measure_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Write the catalogue in files that are narrow in all five measures at once; return each file's value ranges."""
+    movies = written(catalogue(spark, base), "movies")
+    files = max(MIN_LAYOUT_FILES, movies.count() // MOVIES_PER_FILE)
+    stored = layout.write_by_measures(movies, jobs.MEASURES, job_dir(spark, base, "measure_layout", uuid.uuid4().hex), files)
+    return layout.file_ranges(stored, jobs.MEASURES)
+
+
 def refresh_labels(spark: SparkSession, base: str) -> DataFrame:
     """Write the stored labels brought up to date with the catalogue, and those of unknown movies to a quarantine."""
     catalog = job_dir(spark, base, "refresh_labels", "catalog")

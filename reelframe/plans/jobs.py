@@ -21,6 +21,7 @@ from reelframe.sources.tables import written
 LINEAGE = ["source_file", "row_no"]
 #: Keys of one folder of the key table, folders for the files of records without a key, and folders that one filter names.
 KEYS_PER_FOLDER, FILE_FOLDERS, NAMED_FOLDERS = 1 << 16, 256, 2000
+MEASURES = ["vote_average", "revenue", "budget", "popularity", "runtime"]
 LABEL_TYPES = "id bigint, movie_id int, key_name string, key_value string, key_type string, created_at timestamp_ntz"
 
 
@@ -201,10 +202,9 @@ def write_clustered(movies: DataFrame, path: str) -> DataFrame:
 
 def inventory(movies: DataFrame) -> DataFrame:
     """Per release year: movies, first and last title, and the range of each measure."""
-    measures = ["vote_average", "revenue", "budget", "popularity", "runtime"]
     return movies.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("movies"), F.min("title").alias("first_title"), F.max("title").alias("last_title"),
-        *[f(c).alias(f"{name}_{c}") for c in measures for name, f in (("min", F.min), ("max", F.max))])
+        *[f(c).alias(f"{name}_{c}") for c in MEASURES for name, f in (("min", F.min), ("max", F.max))])
 
 
 def write_quarantine(df: DataFrame, path: str) -> DataFrame:
