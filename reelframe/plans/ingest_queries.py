@@ -10,8 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelframe.operators import films, layout, quality
-from reelframe.plans import jobs
+from reelframe.operators import films, layout, quality, text_index
+from reelframe.plans import jobs, reports
 from reelframe.plans.catalog_queries import catalogue, stored_labels
 from reelframe.session import input_tag, work_dir
 from reelframe.sources import csv_text, tables
@@ -91,6 +91,13 @@ def measure_layout(spark: SparkSession, base: str) -> DataFrame:
     return layout.file_ranges(stored, jobs.MEASURES)
 
 
+def indexed_text_search(spark: SparkSession, base: str) -> DataFrame:
+    """The text search over the loaded catalogue, by way of a stored index of its titles and overviews."""
+    movies = jobs.load_catalog(spark, tables.movie_raw(spark, base), job_dir(spark, base, "indexed_text_search", "catalog"))
+    index = text_index.add_to_index(movies, "id", ["title", "overview"], job_dir(spark, base, "indexed_text_search", f"index-{uuid.uuid4().hex}"))
+    return reports.text_search(text_index.possible_rows(movies, "id", index, ["action"]), ["action"])
+
+
 def refresh_labels(spark: SparkSession, base: str) -> DataFrame:
     """Write the stored labels brought up to date with the catalogue, and those of unknown movies to a quarantine."""
     catalog = job_dir(spark, base, "refresh_labels", "catalog")
