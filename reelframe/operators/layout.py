@@ -25,13 +25,9 @@ def with_curve_place(df: DataFrame, measures: list[str], name: str, bits: int =
     cuts = df.agg(*[F.percentile_approx(F.col(m).cast("double"), shares, 20 << bits).alias(m) for m in measures]).first()
 
     def rank(measure: str) -> Column:
-        bounds = sorted(set(cuts[measure] or []))
-        value = F.col(measure).cast("double")
-        # Equal cuts stand for one common value; ranks stay spread over all bits.
-        steps = F.array(*[F.lit(b) for b in bounds]).cast("array<double>")
-        passed = F.size(F.filter(steps, lambda b: b <= value)) if bounds else F.lit(0)
-        scaled = F.floor(passed * F.lit((1 << bits) - 1) / F.lit(max(len(bounds), 1))).cast("bigint")
-        return F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(scaled)
+        # A very common value takes the lowest rank of its share, so that it parts from all greater ones in the first bits.
+        value, steps = F.col(measure).cast("double"), F.array(*[F.lit(c) for c in cuts[measure] or []]).cast("array<double>")
+        return F.when(value.isNull(), 0).otherwise(F.size(F.filter(steps, lambda c: c < value))).cast("bigint")
 
     placed = [F.shiftleft(F.shiftright(rank(m), b).bitwiseAND(F.lit(1).cast("bigint")), b * len(measures) + i)
               for i, m in enumerate(measures) for b in range(bits)]
