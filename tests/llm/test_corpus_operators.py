@@ -274,3 +274,19 @@ def test_spans_beside_strict_ones_match_all_pairs(spark):
     got = personal_data.beside_strict(*(spark.createDataFrame(x, "doc_id bigint, start int, end int") for x in (loose, strict)))
     assert sorted(tuple(r) for r in got.collect()) == [
         (d, a, b, any(d == e and a < y and x < b for e, x, y in strict)) for d, a, b in loose]
+
+
+def test_more_licences_and_denials(spark):
+    cases = [("Licensed under the ISC license.", ["ISC"]), ("Licensed under the BSD 3-Clause License", ["BSD-3-Clause"]),
+             ("It is licensed under the GNU General Public License.", ["GPL"]), ("Licensed under the GNU General Public License,\nversion 2.", ["GPL-2.0"]),
+             ("This text is licensed under the Creative Commons Attribution-NonCommercial 4.0 license.", ["CC-BY-NC-4.0"]),
+             ("Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it.", ["Zlib"]),
+             ("// Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+             ("This program is made available under the terms of the Eclipse Public License v. 2.0", ["EPL"]),
+             ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+             ("To the extent possible under law, the author has waived all copyright and related or\nneighboring rights to this work.", ["CC0-1.0"]),
+             ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+             ("This file is not licensed under the GPL version 2.", []), ("It is no longer released under the MIT license.", [])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id bigint, text string")
+    got = by_id(licenses.scan_licenses(docs))
+    assert [(t, got[i].licenses) for i, (t, _) in enumerate(cases)] == cases
