@@ -53,3 +53,14 @@ def test_catalog_stream_matches_the_batch_import(spark, sf001, scratch):
     got = jobs.read_stored_catalog(spark, streamed).drop("id")
     want = jobs.import_catalog_files(spark, files, batch).drop("id")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_files_that_wait_together_are_merged_together(spark, scratch):
+    landing, staging, path, ckpt = (os.path.join(scratch, x) for x in ("landing", "staging", "catalog", "ckpt"))
+    for n in range(4):  # every file repeats movie 0 and brings one of its own
+        body = f"movie_id,title\n0,from file {n}\n{n + 1},own\n"
+        land(spark.createDataFrame([(f"{n}.csv", body)], "file_name string, body string"), landing, staging, f"f{n}", 1)
+    catalog_file_stream(spark, landing, path, ckpt).awaitTermination()
+    got = {(r.movie_id, r.title) for r in jobs.read_stored_catalog(spark, path).collect()}
+    assert got == {(0, "from file 0"), *((n, "own") for n in range(1, 5))}
+    assert len(glob.glob(os.path.join(ckpt, "commits", "[0-9]*"))) == 1
