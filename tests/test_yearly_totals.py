@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from decimal import Decimal
 
@@ -37,3 +38,15 @@ def test_stream_stopped_between_files(spark, scratch):
         land(spark.createDataFrame([(name, body)], "file_name string, body string"), landing, staging, name, 1)
         yearly_totals.yearly_totals_stream(spark, landing, path, os.path.join(scratch, "checkpoint")).awaitTermination()
     assert {tuple(r) for r in yearly_totals.read_totals(spark, path).collect()} == {(2000, 1, None, 0, 0, 0), (2001, 1, 6.0, 1, 35, 25)}
+
+
+def test_files_that_wait_together_update_the_totals_at_once_and_each_by_itself(spark, scratch):
+    path, landing, staging, checkpoint = (os.path.join(scratch, x) for x in ("totals", "landing", "staging", "checkpoint"))
+    for n, year in enumerate((2000, 2001, 2001, 2002)):  # movie 1 moves on, and each file has a movie without a key
+        body = f"movie_id,release_year,vote_average,budget,revenue\n1,{year},{n}.5,10,{20 + n}\n,1999,4.0,,\n"
+        land(spark.createDataFrame([(f"{n}.csv", body)], "file_name string, body string"), landing, staging, f"f{n}", 1)
+    yearly_totals.yearly_totals_stream(spark, landing, path, checkpoint).awaitTermination()
+    assert {tuple(r) for r in yearly_totals.read_totals(spark, path).collect()} == {(1999, 4, 4.0, 0, 0, 0), (2002, 1, 3.5, 1, 23, 13)}
+    moved = spark.read.parquet(path).where("release_year > 1999").select("source_file", "release_year", "movies").collect()
+    assert {tuple(r) for r in moved} == {("0.csv", 2000, 1), ("1.csv", 2000, -1), ("1.csv", 2001, 1), ("2.csv", 2001, 0), ("3.csv", 2001, -1), ("3.csv", 2002, 1)}
+    assert len(glob.glob(os.path.join(checkpoint, "commits", "[0-9]*"))) == 1
