@@ -1,13 +1,12 @@
 """Chat formatting by prefix-target expansion: one training example for every assistant turn.
 
-An example's text is the conversation up to and including that reply, and only the reply is trainable. Examples
-are stored as one piece each: what they add to the example before. The text of an example is the join of the
-pieces up to it, so a conversation of n turns takes n turns of space; ``example_texts`` writes them out.
+An example's text is the conversation up to and including that reply, and only the reply is trainable. Each text is
+made from the turns of its conversation when the example's row is, so only the turns themselves are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A turn is <|role|>text<|end|>. Inside roles and texts & becomes &amp; and <| becomes &lt;| . In roles |> becomes |&gt; too,
@@ -33,48 +32,41 @@ def read_role(x: Column) -> Column:
 
 
 def format_examples(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id, example, piece, loss_start, loss_end``: the trainable range of each piece, in code points.
+    """Rows of ``conv_id, example, text, loss_start, loss_end, whole``: every example in full and its trainable range, in code points.
 
-    Turns are ordered by turn, role and text, nulls first; repeated rows stay, and null roles and texts are empty.
-    Turns after the last reply form a last piece without a trainable range.
+    Turns are ordered by turn, role and text, nulls first; repeated rows stay, and null roles and texts are empty. The
+    example that ends with the conversation's last turn is ``whole``. If that turn is no reply, its row has no trainable range.
     """
-    before = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    reply = F.coalesce(F.col("role") == "assistant", F.lit(False))
-    rows = turns.select("conv_id", "turn", "role", "text", reply.alias("reply")).withColumn("n", F.row_number().over(before))
-    rows = rows.withColumn("example", F.coalesce(F.sum(F.col("reply").cast("int")).over(
-        Window.partitionBy("conv_id").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    head = F.concat(F.lit(OPEN), role_name(F.col("role")), F.lit(CLOSE))
-    rows = rows.select("conv_id", "example", "n", "reply", F.concat(head, escape(F.col("text")), F.lit(END)).alias("turn_text"),
-                       F.char_length(escape(F.col("text"))).alias("chars"))
-    pieces = rows.groupBy("conv_id", "example").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("n", "turn_text"))), lambda x: x["turn_text"]), "").alias("piece"),
-        F.max(F.when(F.col("reply"), F.col("chars"))).alias("chars"))
-    end = F.char_length("piece") - len(END)
-    return pieces.select("conv_id", "example", "piece", F.when(F.col("chars").isNotNull(), end - F.col("chars")).alias("loss_start"),
-                         F.when(F.col("chars").isNotNull(), end).alias("loss_end"))
-
-
-def example_texts(pieces: DataFrame) -> DataFrame:
-    """Every example in full: ``conv_id, example, text, loss_start, loss_end``."""
-    so_far = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, 0)
-    text = F.array_join(F.collect_list("piece").over(so_far), "")
-    shift = F.sum(F.char_length("piece")).over(so_far) - F.char_length("piece")
-    return pieces.select("conv_id", "example", text.alias("text"), (shift + F.col("loss_start")).alias("loss_start"),
-                         (shift + F.col("loss_end")).alias("loss_end")).where("loss_end IS NOT NULL")
+    said = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
+    marked = lambda x: F.concat(F.lit(OPEN), role_name(F.coalesce(x["role"], F.lit(""))), F.lit(CLOSE), escape(x["text"]), F.lit(END))
+    said = said.select("conv_id", F.transform("said", marked).alias("marked"), F.transform(
+        "said", lambda x: F.when(x["role"] == "assistant", F.char_length(escape(x["text"])))).alias("reply_chars"))
+    last = F.size("marked")
+    ends = F.filter(F.sequence(F.lit(1), last), lambda n: (n == last) | F.element_at("reply_chars", n).isNotNull())
+    rows = said.select("*", F.posexplode(ends).alias("example", "turns"))
+    rows = rows.select("conv_id", "example", F.array_join(F.slice("marked", 1, F.col("turns")), "").alias("text"),
+                       F.element_at("reply_chars", F.col("turns")).alias("chars"), (F.col("turns") == last).alias("whole"))
+    end = F.when(F.col("chars").isNotNull(), F.char_length("text") - len(END))
+    return rows.select("conv_id", "example", "text", (end - F.col("chars")).alias("loss_start"), end.alias("loss_end"), "whole")
+
+
+def example_texts(examples: DataFrame) -> DataFrame:
+    """The examples to train on: ``conv_id, example, text, loss_start, loss_end``."""
+    return examples.where("loss_end IS NOT NULL").drop("whole")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Per conversation, read back from its pieces: digests of its turns and of all trainable text."""
-    target = unescape(F.expr("substring(piece, loss_start + 1, loss_end - loss_start)"))
-    whole = format_examples(turns).groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("example", "piece", target.alias("target")))).alias("p"))
-    text = F.array_join(F.transform("p", lambda x: x["piece"]), "")
-    read = whole.withColumn("loss", F.array_join(F.transform("p", lambda x: x["target"]), "")).withColumn("formatted", text)
-    items = F.filter(F.split("formatted", r"<\|end\|>"), lambda x: x != "")
+    """Per conversation, read back from its examples: digests of its turns and of all trainable text, and the length of all examples."""
+    items = F.filter(F.split("text", r"<\|end\|>"), lambda x: x != "")
     turn = lambda x: F.concat(  # the role ends at the first close mark
         read_role(F.substring_index(F.substring(x, 3, 1 << 30), CLOSE, 1)), F.lit("\n"),
         unescape(F.regexp_replace(x, r"(?s)^<\|.*?\|>", "")), F.lit("\n"))
-    return read.withColumn("items", items).select(
-        "conv_id", F.size("items").cast("long").alias("n_turns"), F.sha2(F.array_join(F.transform("items", turn), ""), 256).alias("turns_sha256"),
-        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"))
+    read = format_examples(turns).select(
+        "conv_id", "example", unescape(F.expr("substring(text, loss_start + 1, loss_end - loss_start)")).alias("target"),
+        F.char_length("text").cast("long").alias("chars"), F.when(F.col("whole"), F.size(items)).cast("long").alias("n_turns"),
+        F.when(F.col("whole"), F.sha2(F.array_join(F.transform(items, turn), ""), 256)).alias("turns_sha256"))
+    read = read.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"), F.max("turns_sha256").alias("turns_sha256"), F.sum("chars").alias("formatted_chars"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "target"))), lambda x: x["target"]), "").alias("loss"))
+    return read.select("conv_id", "n_turns", "turns_sha256", F.char_length("loss").cast("long").alias("loss_chars"),
+                       F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars")

@@ -147,6 +147,18 @@ def test_chat_examples_train_on_each_reply_once(spark):
     assert (digest.n_turns, digest.loss_chars) == (5, len("<|assistant|>b&"))
 
 
+def test_chat_examples_hold_the_conversation_up_to_their_reply(spark):
+    # Made-up turns; the second conversation has no reply.
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e"), (2, 0, "user", "f")]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
+    first = "<|user|>a<|end|><|assistant|>b<|end|>"
+    second = first + "<|user|>c<|end|><|assistant|>d<|end|>"
+    texts = {(r.conv_id, r.example): (r.text, r.whole) for r in chat.format_examples(df).collect()}
+    assert texts == {(1, 0): (first, False), (1, 1): (second, False), (1, 2): (second + "<|user|>e<|end|>", True), (2, 0): ("<|user|>f<|end|>", True)}
+    chars = {r.conv_id: r.formatted_chars for r in chat.conversation_digests(df).collect()}
+    assert chars == {c: sum(len(t) for (i, _), (t, _) in texts.items() if i == c) for c in (1, 2)}
+
+
 def test_licence_texts_and_notices(spark):
     mit = ("MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files.\n"
            "The above copyright notice and this permission notice shall be included in all\ncopies of the Software.")
