@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -76,3 +77,13 @@ def test_inventory_of_the_stored_layout(spark, scratch):
     got = {r.release_year: r for r in jobs.inventory(jobs.write_clustered(movies(spark), os.path.join(scratch, "layout"))).collect()}
     assert (got[2020].movies, got[2020].first_title, got[2020].last_title, got[2020].min_runtime, got[2020].max_budget) == (3, "A", "c", 0, 10)
     assert (got[None].movies, got[None].first_title, got[None].min_budget) == (2, "d", None)
+
+
+def test_exported_log_takes_less_space_than_its_values_as_text(spark, scratch):
+    log = spark.range(20_000).selectExpr(
+        "'suite.log' AS log_file", "id AS line_no", "'reports' AS category", "concat('query ', id % 50) AS test_name", "id / 1000 AS execution_time",
+        "id AS row_count", "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS timestamp")
+    run_log_json.write(log, f"{scratch}/log")
+    on_disk = sum(os.path.getsize(f) for f in glob.glob(f"{scratch}/log/part-*"))
+    values = log.selectExpr("sum(char_length(concat_ws('', *)))").first()[0]
+    assert on_disk < values and run_log_json.read(spark, f"{scratch}/log").exceptAll(log).count() == 0
