@@ -20,7 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    # Written first, so that Spark knows how few they are and can leave the texts where they lie.
+    kept = stored(simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "kept")
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

@@ -169,7 +169,9 @@ def redact(docs: DataFrame) -> DataFrame:
     found = found.withColumn("group", F.sum(F.col("new").cast("int")).over(Window.partitionBy("doc_id").orderBy("start", "end")))
     found = found.groupBy("doc_id", "group").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind"))
     found = found.withColumn("previous", F.coalesce(F.lag("end").over(Window.partitionBy("doc_id").orderBy("start")), F.lit(0)))
-    lists = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind", "previous"))).alias("spans of the text"))
+    # Written first, so that Spark knows their size and shuffles the texts only if it must.
+    lists = stored(found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("start", "end", "kind", "previous"))).alias("spans of the text")), "span-lists")
     cut = F.concat(F.array_join(F.transform("spans of the text", lambda s: F.concat(
         F.substring("text", s["previous"].cast("int") + 1, (s["start"] - s["previous"]).cast("int")), F.lit("<"), s["kind"], F.lit(">"))), ""),
         F.substring("text", F.element_at("spans of the text", -1)["end"].cast("int") + 1, F.char_length("text")))

@@ -85,6 +85,12 @@ def test_personal_data_is_found_and_redacted(spark):
         1: (1, "é <email>, 10.0.0.256, <ip>, <card>, 4111111111111112, <phone>."), 2: (2, "clean 2020-01-02, 3.5 and 17")}
 
 
+def test_redaction_leaves_the_texts_where_they_are_if_spans_are_few(spark):
+    docs = spark.createDataFrame([(1, "to a.b@example.org"), (2, "clean")], "doc_id bigint, text string")
+    plan = personal_data.redact(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("among_others", [False, True])
 def test_personal_data_in_other_forms_is_redacted(spark, sf001, among_others):
     # Made-up phones and addresses, in reserved ranges; only the first text has the strict forms.
