@@ -20,9 +20,9 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    # Written first, so that Spark knows how few they are and can leave the texts where they lie.
-    kept = stored(simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    # Nearly as many ids as documents: merged, they never pass through the driver, and disk use stays in proportion to the texts.
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
